@@ -63,19 +63,24 @@ def published_table(spark: SparkSession, name: str) -> str:
     For a name published by :func:`staged_publish` (a view) this is its current version
     table; for a plain table it is ``name`` itself.
     """
-    if not spark.catalog.tableExists(name):
-        return name
-    props = {
-        r["key"]: r["value"]
-        for r in spark.sql(f"SHOW TBLPROPERTIES {quote_name(name)}").collect()
-    }
-    version = props.get(VERSION_PROPERTY)
+    version = table_properties(spark, name).get(VERSION_PROPERTY)
     if version:
         db, _ = _split(name)
         return _qualify(db, version)
     return name
 
 
+def _escape(text: str) -> str:
+    return str(text).replace("\\", "\\\\").replace("'", "\\'")
+
+
+def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
+    """Properties of table or view ``name``; empty when it does not exist."""
+    if not spark.catalog.tableExists(name):
+        return {}
+    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {quote_name(name)}").collect()}
+
+
 def overwrite_table(df: DataFrame, name: str, partition_by: Sequence[str] | None = None) -> str:
     """Create table ``name`` or replace all of its rows and its schema with ``df``.
 
@@ -122,14 +127,16 @@ def staged_publish(
     partition_by: Sequence[str] | None = None,
     bucket_by: tuple[int, Sequence[str]] | None = None,
     before_swap: Callable[[str], None] | None = None,
+    properties: dict[str, str] | None = None,
 ) -> PublishReport:
     """Publish ``df`` as ``target`` by staged full refresh (see the module docstring).
 
     ``expected_rows`` is compared with the count taken while staging is written; each
     callable in ``checks`` receives the staging table and raises to stop the publish.
     ``before_swap`` is called with the staging name just before the swap (a hook for
-    stopping a run at that point). On any failure staging is dropped and ``target`` keeps
-    its old rows.
+    stopping a run at that point). ``properties`` are stored on the published view in the
+    same catalog operation as the swap (for example a job's progress marker). On any
+    failure staging is dropped and ``target`` keeps its old rows.
     """
     spark = df.sparkSession
     db, table = _split(target)
@@ -150,6 +157,9 @@ def staged_publish(
     rows = int(counter.get["rows"])
 
     try:
+        readable = spark.table(quote_name(staging)).count()
+        if readable != rows:
+            raise PublishCheckFailed(f"wrote {rows} rows but staging reads back {readable}")
         if expected_rows is not None and rows != expected_rows:
             raise PublishCheckFailed(f"staging holds {rows} rows, expected {expected_rows}")
         staged = spark.table(quote_name(staging))
@@ -164,9 +174,11 @@ def staged_publish(
     _make_view_capable(spark, target)
     version = _qualify(db, version_name)
     spark.sql(f"ALTER TABLE {quote_name(staging)} RENAME TO {quote_name(version)}")
+    props = {**(properties or {}), VERSION_PROPERTY: version_name}
+    listed = ", ".join(f"'{_escape(k)}' = '{_escape(v)}'" for k, v in props.items())
     spark.sql(
         f"CREATE OR REPLACE VIEW {quote_name(target)} "
-        f"TBLPROPERTIES ('{VERSION_PROPERTY}' = '{version_name}') "
+        f"TBLPROPERTIES ({listed}) "
         f"AS SELECT * FROM {quote_name(version)}"
     )
     spark.sql(f"DROP TABLE IF EXISTS {quote_name(staging)}")

@@ -4,25 +4,46 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    DateType,
+    DecimalType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 # One row per leg of a bet, as the online and Canadian feeds deliver it.
-LEGS_SCHEMA = StructType.fromDDL(
-    "bet_id BIGINT, leg_number INT, bet_placed_local_ts TIMESTAMP_NTZ, "
-    "leg_sport_name_reporting STRING, leg_competition_name_reporting STRING, "
-    "leg_market_name_reporting STRING, bet_portion DECIMAL(18,2), load_date DATE"
+LEGS_SCHEMA = StructType(
+    [
+        StructField("bet_id", LongType()),
+        StructField("leg_number", IntegerType()),
+        StructField("bet_placed_local_ts", TimestampNTZType()),
+        StructField("leg_sport_name_reporting", StringType()),
+        StructField("leg_competition_name_reporting", StringType()),
+        StructField("leg_market_name_reporting", StringType()),
+        StructField("bet_portion", DecimalType(18, 2)),
+        StructField("load_date", DateType()),
+    ]
 )
 
 # One row per settled (or pending) bet.
-LEDGER_SCHEMA = StructType.fromDDL(
-    "id BIGINT, date DATE, status STRING, stake DECIMAL(18,2), returns DECIMAL(18,2), updated_ts TIMESTAMP"
+LEDGER_SCHEMA = StructType(
+    [
+        StructField("id", LongType()),
+        StructField("date", DateType()),
+        StructField("status", StringType()),
+        StructField("stake", DecimalType(18, 2)),
+        StructField("returns", DecimalType(18, 2)),
+        StructField("updated_ts", TimestampType()),
+    ]
 )
 
 # Full new state of a bet as of updated_ts, identified by change_id.
-CHANGES_SCHEMA = StructType.fromDDL(
-    "change_id BIGINT, id BIGINT, date DATE, status STRING, stake DECIMAL(18,2), "
-    "returns DECIMAL(18,2), updated_ts TIMESTAMP"
-)
+CHANGES_SCHEMA = StructType([StructField("change_id", LongType()), *LEDGER_SCHEMA.fields])
 
 LEG_NAME_COLUMNS = (
     "leg_sport_name_reporting",
