@@ -128,6 +128,7 @@ def staged_publish(
     bucket_by: tuple[int, Sequence[str]] | None = None,
     before_swap: Callable[[str], None] | None = None,
     properties: dict[str, str] | None = None,
+    columns: Sequence[str] | None = None,
 ) -> PublishReport:
     """Publish ``df`` as ``target`` by staged full refresh (see the module docstring).
 
@@ -135,7 +136,8 @@ def staged_publish(
     callable in ``checks`` receives the staging table and raises to stop the publish.
     ``before_swap`` is called with the staging name just before the swap (a hook for
     stopping a run at that point). ``properties`` are stored on the published view in the
-    same catalog operation as the swap (for example a job's progress marker). On any
+    same catalog operation as the swap (for example a job's progress marker). ``columns``
+    limits what the public view shows (bookkeeping columns stay in the version table). On any
     failure staging is dropped and ``target`` keeps its old rows.
     """
     spark = df.sparkSession
@@ -175,11 +177,12 @@ def staged_publish(
     version = _qualify(db, version_name)
     spark.sql(f"ALTER TABLE {quote_name(staging)} RENAME TO {quote_name(version)}")
     props = {**(properties or {}), VERSION_PROPERTY: version_name}
+    shown = ", ".join(f"`{c}`" for c in columns) if columns else "*"
     listed = ", ".join(f"'{_escape(k)}' = '{_escape(v)}'" for k, v in props.items())
     spark.sql(
         f"CREATE OR REPLACE VIEW {quote_name(target)} "
         f"TBLPROPERTIES ({listed}) "
-        f"AS SELECT * FROM {quote_name(version)}"
+        f"AS SELECT {shown} FROM {quote_name(version)}"
     )
     spark.sql(f"DROP TABLE IF EXISTS {quote_name(staging)}")
     dropped = _drop_old_versions(spark, target, version_name, keep_previous)
