@@ -180,8 +180,10 @@ def merge_changes(
             current = spark.createDataFrame([], LEDGER_SCHEMA)
         merged = upsert(current, staged, ["id"])
         report = staged_publish(merged, target, before_swap=before_swap, properties=properties)
-    finally:
+    except Exception:
         spark.sql(f"DROP TABLE IF EXISTS {quote_name(staging)}")
+        raise
+    spark.sql(f"DROP TABLE IF EXISTS {quote_name(staging)}")
     return MergeReport(target, rows_before, report.rows, taken)
 
 
@@ -314,3 +316,42 @@ def settled_totals_after_changes(spark: SparkSession, source: str) -> DataFrame:
 def ledger_leg_stake_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     """Ledger bets whose stake does not match the sum of their online legs' portions."""
     return stake_mismatches(_ledger(spark, source), read_source(spark, source, "bet_legs"))
+
+
+def _working_ledger(spark: SparkSession, source: str, purpose: str) -> str:
+    """Publish the source ledger, unchanged, as the target of a merge job in a fresh namespace."""
+    target = f"{fresh_database(spark, purpose)}.bet_ledger"
+    staged_publish(_ledger(spark, source), target)
+    return target
+
+
+def ledger_upsert(spark: SparkSession, source: str) -> DataFrame:
+    """The ledger after merging the whole change feed by bet id."""
+    target = _working_ledger(spark, source, "ledger_upsert")
+    merge_changes(spark, target, _changes(spark, source))
+    return spark.table(quote_name(target))
+
+
+def ledger_incremental_upsert(spark: SparkSession, source: str) -> DataFrame:
+    """The ledger after merging only changes dated after its newest settlement date."""
+    target = _working_ledger(spark, source, "ledger_incremental")
+    incremental_merge(spark, target, _changes(spark, source))
+    return spark.table(quote_name(target))
+
+
+def ledger_row_delta(spark: SparkSession, source: str) -> DataFrame:
+    """Ledger rows before and after merging the change feed, and their difference."""
+    target = _working_ledger(spark, source, "ledger_row_delta")
+    report = merge_changes(spark, target, _changes(spark, source))
+    return spark.range(1).select(
+        F.lit(report.rows_before).cast("bigint").alias("rows_before"),
+        F.lit(report.rows_after).cast("bigint").alias("rows_after"),
+        F.lit(report.row_delta).cast("bigint").alias("row_delta"),
+    )
+
+
+def ledger_replay_backfill(spark: SparkSession, source: str) -> DataFrame:
+    """The ledger after replaying the change feed one UTC day at a time."""
+    target = _working_ledger(spark, source, "ledger_replay")
+    replay_by_day(spark, target, _changes(spark, source))
+    return spark.table(quote_name(target))

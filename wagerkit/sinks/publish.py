@@ -169,7 +169,9 @@ def staged_publish(
             check(staged)
         if before_swap is not None:
             before_swap(staging)
-    except BaseException:
+    except Exception:
+        # A failed check drops staging. A stop (process killed, interrupt) leaves it for the
+        # next run to remove, as leftover staging.
         spark.sql(f"DROP TABLE IF EXISTS {quote_name(staging)}")
         raise
 
