@@ -35,10 +35,11 @@ DEFAULT_MARK = dt.date(2024, 6, 8)
 PROGRESS_PROPERTY = "wagerkit.replayed_through"
 CHANGES_STAGING_TAG = "__changes_"
 
-# Quarantine rules for the change feed, checked in order; the first failing rule names the reason.
-CHANGE_RULES: tuple[tuple[str, Column], ...] = (
-    ("missing_id", F.col("id").isNull()),
-    ("missing_returns", F.col("returns").isNull()),
+# Quarantine rules for the change feed as (reason, SQL condition that fails the row),
+# checked in order; the first failing rule names the reason.
+CHANGE_RULES: tuple[tuple[str, str], ...] = (
+    ("missing_id", "id IS NULL"),
+    ("missing_returns", "returns IS NULL"),
 )
 
 
@@ -69,11 +70,13 @@ def latest_change_per_bet(changes: DataFrame) -> DataFrame:
 
 
 def split_changes(
-    changes: DataFrame, rules: Sequence[tuple[str, Column]] = CHANGE_RULES
+    changes: DataFrame, rules: Sequence[tuple[str, str | Column]] = CHANGE_RULES
 ) -> tuple[DataFrame, DataFrame]:
     """(valid rows, quarantined rows with ``reason``); every row lands in exactly one."""
     reason = None
-    for name, failed in rules:
+    for name, condition in rules:
+        failed = F.expr(condition) if isinstance(condition, str) else condition
+        failed = F.coalesce(failed, F.lit(False))
         reason = F.when(failed, F.lit(name)) if reason is None else reason.when(failed, F.lit(name))
     tagged = changes.withColumn("reason", reason)
     valid = tagged.where(F.col("reason").isNull()).drop("reason")
