@@ -75,10 +75,10 @@ def read_parquet(
 def files_without_rows(df: DataFrame) -> DataFrame:
     """Files listed for ``df`` that gave no row: skipped as unreadable, vanished, or empty.
 
-    One distributed pass over the file-path metadata column; the listing itself is the only
+    One distributed pass over the input file names; the listing itself is the only
     driver-side part and holds one entry per file.
     """
     spark = df.sparkSession
     listed = spark.createDataFrame([(p,) for p in df.inputFiles()], "file_path string")
-    seen = df.select(F.col("_metadata.file_path").alias("file_path")).distinct()
+    seen = df.select(F.input_file_name().alias("file_path")).distinct()
     return listed.join(seen, "file_path", "left_anti")
