@@ -13,7 +13,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -23,7 +23,7 @@ from wagerkit.operators.merge import assert_unique_keys, latest_per_key, upsert
 from wagerkit.operators.projections import leading_columns as first_columns
 from wagerkit.session import quote_name, run_id
 from wagerkit.sinks.catalog import fresh_database, table_exists
-from wagerkit.sinks.publish import overwrite_table, staged_publish, table_properties
+from wagerkit.sinks.publish import overwrite_table, published_rows, staged_publish, table_names, table_properties
 from wagerkit.sources.schemas import LEDGER_SCHEMA
 from wagerkit.sources.tables import is_path, read_source, source_path
 
@@ -134,18 +134,17 @@ class MergeReport:
 
 
 def _row_count(spark: SparkSession, table: str) -> int:
+    """Rows in ``table``: the count recorded at publish time, else a count (footers only)."""
     if not table_exists(spark, table):
         return 0
-    return spark.table(quote_name(table)).count()
+    recorded = published_rows(spark, table)
+    return recorded if recorded is not None else spark.table(quote_name(table)).count()
 
 
 def _drop_leftover_change_staging(spark: SparkSession, target: str) -> None:
     db, _, table = target.rpartition(".")
-    prefix = f"{table}{CHANGES_STAGING_TAG}".lower()
-    for t in spark.catalog.listTables(db) if db else spark.catalog.listTables():
-        if t.name.lower().startswith(prefix):
-            name = f"{db}.{t.name}" if db else t.name
-            spark.sql(f"DROP TABLE IF EXISTS {quote_name(name)}")
+    for name in table_names(spark, db, f"{table}{CHANGES_STAGING_TAG}"):
+        spark.sql(f"DROP TABLE IF EXISTS {quote_name(f'{db}.{name}' if db else name)}")
 
 
 def merge_changes(
@@ -158,9 +157,11 @@ def merge_changes(
 ) -> MergeReport:
     """Merge a batch of changes into ledger ``target`` and publish the result atomically.
 
-    1. Changes without an id go to ``quarantine`` (default ``<target>_quarantine``).
-    2. Winning changes are written to a staging table; a staged id occurring twice raises
-       and leaves the ledger unchanged.
+    1. Winning changes are written to a staging table, while the same pass counts the
+       staged rows and the changes without an id; a staged id occurring twice raises and
+       leaves the ledger unchanged.
+    2. Changes without an id, when there are any, go to ``quarantine`` (default
+       ``<target>_quarantine``).
     3. The ledger joined with staging is published by staged full refresh; the old version
        stays readable until the swap. A missing ledger is created.
     4. Staging is dropped, including staging left by an earlier stopped run.
@@ -168,15 +169,19 @@ def merge_changes(
     _drop_leftover_change_staging(spark, target)
     rows_before = _row_count(spark, target)
 
-    no_id = changes.where(F.col("id").isNull())
-    overwrite_table(no_id, quarantine or f"{target}_quarantine")
-
-    staging = f"{target}{CHANGES_STAGING_TAG}{run_id()}"
-    winning_changes(changes).write.format("parquet").saveAsTable(staging)
+    token = run_id()
+    staging = f"{target}{CHANGES_STAGING_TAG}{token}"
+    seen = Observation(f"changes_{token}")
+    observed = changes.observe(seen, F.count_if(F.col("id").isNull()).alias("no_id"))
+    staged_count = Observation(f"staged_{token}")
+    winners = winning_changes(observed).observe(staged_count, F.count(F.lit(1)).alias("rows"))
+    winners.write.format("parquet").saveAsTable(staging)
+    if int(seen.get["no_id"]):
+        overwrite_table(changes.where(F.col("id").isNull()), quarantine or f"{target}_quarantine")
     try:
         staged = spark.table(quote_name(staging))
         assert_unique_keys(staged, ["id"])
-        taken = staged.count()
+        taken = int(staged_count.get["rows"])
         if table_exists(spark, target):
             current = spark.table(quote_name(target)).select(*LEDGER_COLUMNS)
         else:

@@ -13,11 +13,8 @@ def table_exists(spark: SparkSession, name: str) -> bool:
 
 
 def is_view(spark: SparkSession, name: str) -> bool:
-    db, _, table = name.rpartition(".")
-    for t in spark.catalog.listTables(db) if db else spark.catalog.listTables():
-        if t.name == table:
-            return t.tableType == "VIEW"
-    return False
+    """True when ``name`` exists and is a view."""
+    return spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "VIEW"
 
 
 def drop_table(spark: SparkSession, name: str) -> None:

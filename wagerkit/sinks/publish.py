@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from wagerkit.session import quote_name, run_id
 
 VERSION_PROPERTY = "wagerkit.version"
+ROWS_PROPERTY = "wagerkit.rows"
 STAGING_TAG = "__staging_"
 VERSION_TAG = "__v_"
 
@@ -49,8 +50,12 @@ def _split(name: str) -> tuple[str, str]:
     return db, table
 
 
-def _tables(spark: SparkSession, db: str) -> list:
-    return spark.catalog.listTables(db) if db else spark.catalog.listTables()
+def table_names(spark: SparkSession, db: str, prefix: str) -> list[str]:
+    """Names of tables and views in ``db`` starting with ``prefix`` (a catalog listing, no scan)."""
+    where = f" IN {quote_name(db)}" if db else ""
+    pattern = prefix.replace("'", "") + "*"
+    rows = spark.sql(f"SHOW TABLES{where} LIKE '{pattern}'").collect()
+    return [r["tableName"] for r in rows if not r["isTemporary"] and r["tableName"].lower().startswith(prefix.lower())]
 
 
 def _qualify(db: str, table: str) -> str:
@@ -81,6 +86,12 @@ def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
     return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {quote_name(name)}").collect()}
 
 
+def published_rows(spark: SparkSession, name: str) -> int | None:
+    """Row count recorded when ``name`` was last published; None when not recorded."""
+    value = table_properties(spark, name).get(ROWS_PROPERTY)
+    return int(value) if value is not None else None
+
+
 def overwrite_table(df: DataFrame, name: str, partition_by: Sequence[str] | None = None) -> str:
     """Create table ``name`` or replace all of its rows and its schema with ``df``.
 
@@ -114,8 +125,7 @@ def append_rows(df: DataFrame, name: str) -> str:
 def leftover_staging(spark: SparkSession, target: str) -> list[str]:
     """Staging tables of ``target`` left behind by runs that stopped before publishing."""
     db, table = _split(target)
-    prefix = f"{table}{STAGING_TAG}".lower()
-    return [_qualify(db, t.name) for t in _tables(spark, db) if t.name.lower().startswith(prefix)]
+    return [_qualify(db, n) for n in table_names(spark, db, f"{table}{STAGING_TAG}")]
 
 
 def staged_publish(
@@ -178,7 +188,7 @@ def staged_publish(
     _make_view_capable(spark, target)
     version = _qualify(db, version_name)
     spark.sql(f"ALTER TABLE {quote_name(staging)} RENAME TO {quote_name(version)}")
-    props = {**(properties or {}), VERSION_PROPERTY: version_name}
+    props = {**(properties or {}), VERSION_PROPERTY: version_name, ROWS_PROPERTY: str(rows)}
     shown = ", ".join(f"`{c}`" for c in columns) if columns else "*"
     listed = ", ".join(f"'{_escape(k)}' = '{_escape(v)}'" for k, v in props.items())
     spark.sql(
@@ -195,22 +205,15 @@ def _make_view_capable(spark: SparkSession, target: str) -> None:
     """A plain table under the public name is moved aside once, so a view can take its place."""
     if not spark.catalog.tableExists(target):
         return
-    db, table = _split(target)
-    for t in _tables(spark, db):
-        if t.name == table.lower() or t.name == table:
-            if t.tableType != "VIEW":
-                legacy = _qualify(db, f"{table}{VERSION_TAG}{0:020d}_legacy{run_id()[:6]}")
-                spark.sql(f"ALTER TABLE {quote_name(target)} RENAME TO {quote_name(legacy)}")
-            return
+    if spark.catalog.getTable(target).tableType != "VIEW":
+        db, table = _split(target)
+        legacy = _qualify(db, f"{table}{VERSION_TAG}{0:020d}_legacy{run_id()[:6]}")
+        spark.sql(f"ALTER TABLE {quote_name(target)} RENAME TO {quote_name(legacy)}")
 
 
 def _drop_old_versions(spark: SparkSession, target: str, current: str, keep_previous: int) -> list[str]:
     db, table = _split(target)
-    prefix = f"{table}{VERSION_TAG}".lower()
-    versions = []
-    for t in _tables(spark, db):
-        if t.name.lower().startswith(prefix) and t.name.lower() != current.lower():
-            versions.append(t.name)
+    versions = [n for n in table_names(spark, db, f"{table}{VERSION_TAG}") if n.lower() != current.lower()]
     # Keep the newest ``keep_previous`` earlier versions for readers still using them.
     # Version tokens start with a fixed-width nanosecond clock, so names sort by age.
     aged = sorted(versions)
