@@ -160,6 +160,8 @@ def staged_publish(
         spark.sql(f"DROP TABLE IF EXISTS {quote_name(orphan)}")
 
     counter = Observation(f"staging_rows_{token}")
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.observe(counter, F.count(F.lit(1)).alias("rows")).write.format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
