@@ -22,7 +22,7 @@ from wagerkit.operators.filters import filter_after_mark
 from wagerkit.operators.merge import assert_unique_keys, latest_per_key, upsert
 from wagerkit.operators.projections import leading_columns as first_columns
 from wagerkit.session import quote_name, run_id
-from wagerkit.sinks.catalog import fresh_database, table_exists
+from wagerkit.sinks.catalog import bucket_spec, fresh_database, table_exists
 from wagerkit.sinks.publish import overwrite_table, published_rows, staged_publish, table_names, table_properties
 from wagerkit.sources.schemas import LEDGER_SCHEMA
 from wagerkit.sources.tables import is_path, read_source, source_path
@@ -147,6 +147,34 @@ def _drop_leftover_change_staging(spark: SparkSession, target: str) -> None:
         spark.sql(f"DROP TABLE IF EXISTS {quote_name(f'{db}.{name}' if db else name)}")
 
 
+def ledger_buckets(spark: SparkSession, target: str, buckets: int | None = None) -> int:
+    """Bucket count for ledger versions: the existing ledger's, else ``buckets``, else the
+    session's shuffle partition count (a bucketed side is reused by a join only when it has
+    at least that many buckets)."""
+    spec = bucket_spec(spark, target)
+    if spec is not None and spec[1] == ["id"]:
+        return spec[0]
+    if buckets:
+        return int(buckets)
+    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def publish_ledger(
+    spark: SparkSession,
+    rows: DataFrame,
+    target: str,
+    buckets: int | None = None,
+    **kwargs,
+):
+    """Publish ledger rows as a version bucketed (and sorted) by ``id``.
+
+    Later merges join the ledger on ``id``; with matching buckets Spark reads each bucket
+    in place and shuffles only the (much smaller) change batch.
+    """
+    n = ledger_buckets(spark, target, buckets)
+    return staged_publish(rows, target, bucket_by=(n, ["id"]), **kwargs)
+
+
 def merge_changes(
     spark: SparkSession,
     target: str,
@@ -154,6 +182,7 @@ def merge_changes(
     before_swap: Callable[[str], None] | None = None,
     properties: dict[str, str] | None = None,
     quarantine: str | None = None,
+    buckets: int | None = None,
 ) -> MergeReport:
     """Merge a batch of changes into ledger ``target`` and publish the result atomically.
 
@@ -187,7 +216,9 @@ def merge_changes(
         else:
             current = spark.createDataFrame([], LEDGER_SCHEMA)
         merged = upsert(current, staged, ["id"])
-        report = staged_publish(merged, target, before_swap=before_swap, properties=properties)
+        report = publish_ledger(
+            spark, merged, target, buckets, before_swap=before_swap, properties=properties
+        )
     except Exception:
         spark.sql(f"DROP TABLE IF EXISTS {quote_name(staging)}")
         raise
@@ -329,7 +360,7 @@ def ledger_leg_stake_reconciliation(spark: SparkSession, source: str) -> DataFra
 def _working_ledger(spark: SparkSession, source: str, purpose: str) -> str:
     """Publish the source ledger, unchanged, as the target of a merge job in a fresh namespace."""
     target = f"{fresh_database(spark, purpose)}.bet_ledger"
-    staged_publish(_ledger(spark, source), target)
+    publish_ledger(spark, _ledger(spark, source), target)
     return target
 
 
