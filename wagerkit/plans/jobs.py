@@ -74,19 +74,24 @@ def touched_groups(all_legs: DataFrame, new_legs: DataFrame) -> DataFrame:
 
     Times match NULL-safely, so NULL-time groups are recomputed too. The touched time range
     (one aggregate row) is applied first as a plain range filter, which reaches the scan of
-    ``all_legs`` as a pushed filter before the semi-join.
+    ``all_legs`` as a pushed filter. Non-NULL times then go through a semi-join (broadcast
+    by adaptive execution when the touched set is small); NULL-time legs are taken with a
+    filter instead, so they never pile onto one join task.
     """
     ts = "bet_placed_local_ts"
     bounds = new_legs.agg(F.min(ts).alias("lo"), F.max(ts).alias("hi"), F.count_if(F.col(ts).isNull()).alias("nulls"))
     lo, hi, nulls = bounds.collect()[0]
-    window = F.lit(False)
+    parts = []
     if lo is not None:
         window = F.col(ts).between(typed_literal(lo, "timestamp_ntz"), typed_literal(hi, "timestamp_ntz"))
+        times = new_legs.where(F.col(ts).isNotNull()).select(F.col(ts).alias("__t")).distinct()
+        candidates = all_legs.where(window)
+        parts.append(candidates.join(times, candidates[ts] == times["__t"], "left_semi"))
     if nulls:
-        window = window | F.col(ts).isNull()
-    candidates = all_legs.where(window)
-    times = new_legs.select(F.col(ts).alias("__t")).distinct()
-    picked = candidates.join(times, candidates[ts].eqNullSafe(times["__t"]), "left_semi")
+        parts.append(all_legs.where(F.col(ts).isNull()))
+    if not parts:
+        return group_legs(all_legs.limit(0))
+    picked = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     return group_legs(picked)
 
 
