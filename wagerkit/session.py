@@ -46,8 +46,7 @@ def shared_dir(spark: SparkSession) -> str:
         )
     folder = tempfile.mkdtemp(prefix="wagerkit-")
     sc.setCheckpointDir(folder)
-    spark.conf.set(CHECKPOINT_CONF, folder)
-    return folder
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def _conf_or_none(spark: SparkSession, key: str) -> str | None:
