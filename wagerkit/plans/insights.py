@@ -76,12 +76,13 @@ def pending_exposure_by_competition(spark: SparkSession, source: str) -> DataFra
 
     A bet counts once per competition it has legs in; ``open_stake`` sums the portions of
     those legs (exact copies once), and ``avg_open_stake`` is stake per pending bet.
-    Only pending ids are kept from the ledger before joining, and legs are de-duplicated
-    map-side, so the hot competition is reduced before the final shuffle.
+    Legs are first cut to pending bets with a semi-join (adaptive execution broadcasts the
+    pending ids when their measured size is small), then de-duplicated, so the expensive
+    distinct runs on open legs only; the hot competition is reduced map-side.
     """
     pending = read_source(spark, source, "bet_ledger").where(F.col("status") == "pending").select(F.col("id").alias("bet_id"))
-    legs = read_source(spark, source, "bet_legs").where(F.col("bet_id").isNotNull()).distinct()
-    open_legs = legs.join(pending, "bet_id", "left_semi")
+    legs = read_source(spark, source, "bet_legs").where(F.col("bet_id").isNotNull())
+    open_legs = legs.join(pending, "bet_id", "left_semi").distinct()
     return (
         open_legs.groupBy(F.col("leg_competition_name_reporting").alias("competition_name"))
         .agg(F.count_distinct("bet_id").alias("pending_bets"), F.sum("bet_portion").alias("open_stake"))
