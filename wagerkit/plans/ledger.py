@@ -23,7 +23,7 @@ from wagerkit.operators.merge import assert_unique_keys, latest_per_key, upsert
 from wagerkit.operators.projections import leading_columns as first_columns
 from wagerkit.session import quote_name, run_id
 from wagerkit.sinks.catalog import bucket_spec, fresh_database, table_exists
-from wagerkit.sinks.publish import overwrite_table, published_rows, staged_publish, table_names, table_properties
+from wagerkit.sinks.publish import overwrite_table, published_rows, staged_publish, table_properties
 from wagerkit.sources.schemas import LEDGER_SCHEMA
 from wagerkit.sources.tables import is_path, read_source, source_path
 
@@ -33,7 +33,7 @@ LEDGER_COLUMNS = [f.name for f in LEDGER_SCHEMA.fields]
 CHANGE_ORDER = ("updated_ts", "change_id")
 DEFAULT_MARK = dt.date(2024, 6, 8)
 PROGRESS_PROPERTY = "wagerkit.replayed_through"
-CHANGES_STAGING_TAG = "__changes_"
+CHANGES_STAGING_TAG = "__changes_staging"
 
 # Quarantine rules for the change feed as (reason, SQL condition that fails the row),
 # checked in order; the first failing rule names the reason.
@@ -141,12 +141,6 @@ def _row_count(spark: SparkSession, table: str) -> int:
     return recorded if recorded is not None else spark.table(quote_name(table)).count()
 
 
-def _drop_leftover_change_staging(spark: SparkSession, target: str) -> None:
-    db, _, table = target.rpartition(".")
-    for name in table_names(spark, db, f"{table}{CHANGES_STAGING_TAG}"):
-        spark.sql(f"DROP TABLE IF EXISTS {quote_name(f'{db}.{name}' if db else name)}")
-
-
 def ledger_buckets(spark: SparkSession, target: str, buckets: int | None = None) -> int:
     """Bucket count for ledger versions: the existing ledger's, else ``buckets``, else the
     session's shuffle partition count (a bucketed side is reused by a join only when it has
@@ -186,25 +180,25 @@ def merge_changes(
 ) -> MergeReport:
     """Merge a batch of changes into ledger ``target`` and publish the result atomically.
 
-    1. Winning changes are written to a staging table, while the same pass counts the
-       staged rows and the changes without an id; a staged id occurring twice raises and
-       leaves the ledger unchanged.
+    1. Winning changes are written to the staging table ``<target>__changes_staging``
+       (replacing whatever a stopped run left there), while the same pass counts the staged
+       rows and the changes without an id; a staged id occurring twice raises and leaves
+       the ledger unchanged.
     2. Changes without an id, when there are any, go to ``quarantine`` (default
        ``<target>_quarantine``).
     3. The ledger joined with staging is published by staged full refresh; the old version
        stays readable until the swap. A missing ledger is created.
-    4. Staging is dropped, including staging left by an earlier stopped run.
+    4. The staging table this run wrote is dropped.
     """
-    _drop_leftover_change_staging(spark, target)
     rows_before = _row_count(spark, target)
 
     token = run_id()
-    staging = f"{target}{CHANGES_STAGING_TAG}{token}"
+    staging = f"{target}{CHANGES_STAGING_TAG}"
     seen = Observation(f"changes_{token}")
     observed = changes.observe(seen, F.count_if(F.col("id").isNull()).alias("no_id"))
     staged_count = Observation(f"staged_{token}")
     winners = winning_changes(observed).observe(staged_count, F.count(F.lit(1)).alias("rows"))
-    winners.write.format("parquet").saveAsTable(staging)
+    winners.write.mode("overwrite").format("parquet").saveAsTable(staging)
     if int(seen.get["no_id"]):
         overwrite_table(changes.where(F.col("id").isNull()), quarantine or f"{target}_quarantine")
     try:
@@ -220,9 +214,9 @@ def merge_changes(
             spark, merged, target, buckets, before_swap=before_swap, properties=properties
         )
     except Exception:
-        spark.sql(f"DROP TABLE IF EXISTS {quote_name(staging)}")
+        spark.sql(f"DROP TABLE IF EXISTS {quote_name(staging)}")  # written by this run
         raise
-    spark.sql(f"DROP TABLE IF EXISTS {quote_name(staging)}")
+    spark.sql(f"DROP TABLE IF EXISTS {quote_name(staging)}")  # written by this run
     return MergeReport(target, rows_before, report.rows, taken)
 
 

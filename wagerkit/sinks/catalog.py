@@ -17,11 +17,6 @@ def is_view(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "VIEW"
 
 
-def drop_table(spark: SparkSession, name: str) -> None:
-    """Drop table ``name``; does nothing when it is missing."""
-    spark.sql(f"DROP TABLE IF EXISTS {quote_name(name)}")
-
-
 def fresh_database(spark: SparkSession, prefix: str) -> str:
     """Create a uniquely named database below the shared job folder and return its name.
 

@@ -2,23 +2,26 @@
 
 Parquet tables in Spark's session catalog support neither ``CREATE OR REPLACE TABLE`` nor
 ``MERGE``, and a table cannot be overwritten while a query reads it. Staged publishing
-therefore keeps *versions*:
-
-1. rows are written once, to a uniquely named staging table, and counted during the write;
-2. the staging table is checked (row count against the input, plus any caller checks);
-3. it is renamed to a version table and the public name, a view, is pointed at it with
-   ``CREATE OR REPLACE VIEW`` -- one catalog operation, so readers see the old rows or the
-   new rows, never a mix;
-4. staging is gone (renamed), older versions beyond the previous one are dropped.
-
-A run that stops before step 3 leaves the published view untouched; the next run removes
-the orphaned staging table. One writer per table is assumed.
+therefore keeps two *slots* per published name (``<name>__slot_a`` and ``<name>__slot_b``)
+and a view under the public name:
+
+1. rows are written once, into the slot the view does not point at (the staging slot),
+   and counted during the write;
+2. the staging slot is checked: the rows read back must equal the rows written, plus an
+   optional expected count and caller checks;
+3. the view is pointed at the staging slot with ``CREATE OR REPLACE VIEW`` -- one catalog
+   operation, so readers see the old rows or the new rows, never a mix.
+
+The previously published slot stays intact for readers still using it until the next
+publish replaces it. A run that stops or fails before step 3 leaves the view untouched;
+its staged rows are simply replaced by the next run. Nothing is ever dropped, so storage is
+bounded by two copies and no run removes what another run wrote. One writer per name is
+assumed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -28,8 +31,9 @@ from wagerkit.session import quote_name, run_id
 
 VERSION_PROPERTY = "wagerkit.version"
 ROWS_PROPERTY = "wagerkit.rows"
-STAGING_TAG = "__staging_"
-VERSION_TAG = "__v_"
+STATE_PROPERTY = "wagerkit.state"
+SLOT_TAG = "__slot_"
+SLOTS = ("a", "b")
 
 
 class PublishCheckFailed(RuntimeError):
@@ -40,9 +44,7 @@ class PublishCheckFailed(RuntimeError):
 class PublishReport:
     target: str
     version: str
-    staging: str
     rows: int
-    dropped_versions: tuple[str, ...]
 
 
 def _split(name: str) -> tuple[str, str]:
@@ -50,31 +52,10 @@ def _split(name: str) -> tuple[str, str]:
     return db, table
 
 
-def table_names(spark: SparkSession, db: str, prefix: str) -> list[str]:
-    """Names of tables and views in ``db`` starting with ``prefix`` (a catalog listing, no scan)."""
-    where = f" IN {quote_name(db)}" if db else ""
-    pattern = prefix.replace("'", "") + "*"
-    rows = spark.sql(f"SHOW TABLES{where} LIKE '{pattern}'").collect()
-    return [r["tableName"] for r in rows if not r["isTemporary"] and r["tableName"].lower().startswith(prefix.lower())]
-
-
 def _qualify(db: str, table: str) -> str:
     return f"{db}.{table}" if db else table
 
 
-def published_table(spark: SparkSession, name: str) -> str:
-    """The table that holds the rows behind ``name``.
-
-    For a name published by :func:`staged_publish` (a view) this is its current version
-    table; for a plain table it is ``name`` itself.
-    """
-    version = table_properties(spark, name).get(VERSION_PROPERTY)
-    if version:
-        db, _ = _split(name)
-        return _qualify(db, version)
-    return name
-
-
 def _escape(text: str) -> str:
     return str(text).replace("\\", "\\\\").replace("'", "\\'")
 
@@ -86,12 +67,41 @@ def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
     return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {quote_name(name)}").collect()}
 
 
+def published_table(spark: SparkSession, name: str) -> str:
+    """The table that holds the rows behind ``name``.
+
+    For a name published by :func:`staged_publish` (a view) this is its current slot; for
+    a plain table it is ``name`` itself.
+    """
+    version = table_properties(spark, name).get(VERSION_PROPERTY)
+    if version:
+        db, _ = _split(name)
+        return _qualify(db, version)
+    return name
+
+
 def published_rows(spark: SparkSession, name: str) -> int | None:
     """Row count recorded when ``name`` was last published; None when not recorded."""
     value = table_properties(spark, name).get(ROWS_PROPERTY)
     return int(value) if value is not None else None
 
 
+def staging_slot(spark: SparkSession, target: str) -> str:
+    """The slot the next publish of ``target`` writes: the one its view does not show."""
+    db, table = _split(target)
+    active = table_properties(spark, target).get(VERSION_PROPERTY)
+    first, second = (f"{table}{SLOT_TAG}{s}" for s in SLOTS)
+    return _qualify(db, second if active == first else first)
+
+
+def leftover_staging(spark: SparkSession, target: str) -> list[str]:
+    """Staged rows of ``target`` that a stopped or failed run never published."""
+    slot = staging_slot(spark, target)
+    if table_properties(spark, slot).get(STATE_PROPERTY) == "staged":
+        return [slot]
+    return []
+
+
 def overwrite_table(df: DataFrame, name: str, partition_by: Sequence[str] | None = None) -> str:
     """Create table ``name`` or replace all of its rows and its schema with ``df``.
 
@@ -122,10 +132,8 @@ def append_rows(df: DataFrame, name: str) -> str:
     return target
 
 
-def leftover_staging(spark: SparkSession, target: str) -> list[str]:
-    """Staging tables of ``target`` left behind by runs that stopped before publishing."""
-    db, table = _split(target)
-    return [_qualify(db, n) for n in table_names(spark, db, f"{table}{STAGING_TAG}")]
+def _set_state(spark: SparkSession, table: str, state: str) -> None:
+    spark.sql(f"ALTER TABLE {quote_name(table)} SET TBLPROPERTIES ('{STATE_PROPERTY}' = '{state}')")
 
 
 def staged_publish(
@@ -133,7 +141,6 @@ def staged_publish(
     target: str,
     expected_rows: int | None = None,
     checks: Sequence[Callable[[DataFrame], None]] = (),
-    keep_previous: int = 1,
     partition_by: Sequence[str] | None = None,
     bucket_by: tuple[int, Sequence[str]] | None = None,
     before_swap: Callable[[str], None] | None = None,
@@ -143,83 +150,59 @@ def staged_publish(
     """Publish ``df`` as ``target`` by staged full refresh (see the module docstring).
 
     ``expected_rows`` is compared with the count taken while staging is written; each
-    callable in ``checks`` receives the staging table and raises to stop the publish.
+    callable in ``checks`` receives the staged rows and raises to stop the publish.
     ``before_swap`` is called with the staging name just before the swap (a hook for
     stopping a run at that point). ``properties`` are stored on the published view in the
     same catalog operation as the swap (for example a job's progress marker). ``columns``
-    limits what the public view shows (bookkeeping columns stay in the version table). On any
-    failure staging is dropped and ``target`` keeps its old rows.
+    limits what the public view shows (bookkeeping columns stay in the slot). On any
+    failure ``target`` keeps its old rows.
     """
     spark = df.sparkSession
-    db, table = _split(target)
-    token = f"{time.time_ns():020d}_{run_id()[:6]}"
-    staging = _qualify(db, f"{table}{STAGING_TAG}{token}")
-    version_name = f"{table}{VERSION_TAG}{token}"
-
-    for orphan in leftover_staging(spark, target):
-        spark.sql(f"DROP TABLE IF EXISTS {quote_name(orphan)}")
+    db, _ = _split(target)
+    staging = staging_slot(spark, target)
 
-    counter = Observation(f"staging_rows_{token}")
+    counter = Observation(f"staging_rows_{run_id()}")
     if partition_by:
         df = df.hint("rebalance", *partition_by)
-    writer = df.observe(counter, F.count(F.lit(1)).alias("rows")).write.format("parquet")
+    writer = df.observe(counter, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if bucket_by:
         writer = writer.bucketBy(bucket_by[0], *bucket_by[1]).sortBy(*bucket_by[1])
     writer.saveAsTable(staging)
+    _set_state(spark, staging, "staged")
     rows = int(counter.get["rows"])
 
-    try:
-        readable = spark.table(quote_name(staging)).count()
-        if readable != rows:
-            raise PublishCheckFailed(f"wrote {rows} rows but staging reads back {readable}")
-        if expected_rows is not None and rows != expected_rows:
-            raise PublishCheckFailed(f"staging holds {rows} rows, expected {expected_rows}")
-        staged = spark.table(quote_name(staging))
-        for check in checks:
-            check(staged)
-        if before_swap is not None:
-            before_swap(staging)
-    except Exception:
-        # A failed check drops staging. A stop (process killed, interrupt) leaves it for the
-        # next run to remove, as leftover staging.
-        spark.sql(f"DROP TABLE IF EXISTS {quote_name(staging)}")
-        raise
+    readable = spark.table(quote_name(staging)).count()
+    if readable != rows:
+        raise PublishCheckFailed(f"wrote {rows} rows but staging reads back {readable}")
+    if expected_rows is not None and rows != expected_rows:
+        raise PublishCheckFailed(f"staging holds {rows} rows, expected {expected_rows}")
+    staged = spark.table(quote_name(staging))
+    for check in checks:
+        check(staged)
+    if before_swap is not None:
+        before_swap(staging)
 
     _make_view_capable(spark, target)
-    version = _qualify(db, version_name)
-    spark.sql(f"ALTER TABLE {quote_name(staging)} RENAME TO {quote_name(version)}")
-    props = {**(properties or {}), VERSION_PROPERTY: version_name, ROWS_PROPERTY: str(rows)}
-    shown = ", ".join(f"`{c}`" for c in columns) if columns else "*"
+    _, slot = _split(staging)
+    props = {**(properties or {}), VERSION_PROPERTY: slot, ROWS_PROPERTY: str(rows)}
     listed = ", ".join(f"'{_escape(k)}' = '{_escape(v)}'" for k, v in props.items())
+    shown = ", ".join(f"`{c}`" for c in columns) if columns else "*"
     spark.sql(
         f"CREATE OR REPLACE VIEW {quote_name(target)} "
         f"TBLPROPERTIES ({listed}) "
-        f"AS SELECT {shown} FROM {quote_name(version)}"
+        f"AS SELECT {shown} FROM {quote_name(staging)}"
     )
-    spark.sql(f"DROP TABLE IF EXISTS {quote_name(staging)}")
-    dropped = _drop_old_versions(spark, target, version_name, keep_previous)
-    return PublishReport(target, version, staging, rows, tuple(dropped))
+    _set_state(spark, staging, "published")
+    return PublishReport(target, staging, rows)
 
 
 def _make_view_capable(spark: SparkSession, target: str) -> None:
-    """A plain table under the public name is moved aside once, so a view can take its place."""
+    """A plain table under the public name is renamed aside once, so a view can take its place."""
     if not spark.catalog.tableExists(target):
         return
     if spark.catalog.getTable(target).tableType != "VIEW":
         db, table = _split(target)
-        legacy = _qualify(db, f"{table}{VERSION_TAG}{0:020d}_legacy{run_id()[:6]}")
+        legacy = _qualify(db, f"{table}__before_{run_id()}")
         spark.sql(f"ALTER TABLE {quote_name(target)} RENAME TO {quote_name(legacy)}")
-
-
-def _drop_old_versions(spark: SparkSession, target: str, current: str, keep_previous: int) -> list[str]:
-    db, table = _split(target)
-    versions = [n for n in table_names(spark, db, f"{table}{VERSION_TAG}") if n.lower() != current.lower()]
-    # Keep the newest ``keep_previous`` earlier versions for readers still using them.
-    # Version tokens start with a fixed-width nanosecond clock, so names sort by age.
-    aged = sorted(versions)
-    doomed = aged[: max(0, len(aged) - keep_previous)]
-    for name in doomed:
-        spark.sql(f"DROP TABLE IF EXISTS {quote_name(_qualify(db, name))}")
-    return [_qualify(db, n) for n in doomed]
