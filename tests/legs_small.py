@@ -17,7 +17,10 @@ def ts(text: str) -> dt.datetime:
 
 
 def legs_small(spark: SparkSession) -> DataFrame:
-    """Ten legs: repeats, a bet in two groups, a spelling variant, cutoff edges, NULLs."""
+    """Ten legs: repeats, a bet in two groups, a spelling variant, cutoff edges, NULLs.
+
+    The bets are made up for the tests.
+    """
     rows = [
         (1, 1, ts("2024-03-30 10:00:00"), "Soccer", "League A", "Winner", Decimal("5.00")),
         (1, 1, ts("2024-03-30 10:00:00"), "Soccer", "League A", "Winner", Decimal("5.00")),

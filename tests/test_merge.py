@@ -1,5 +1,7 @@
 """Keyed upserts, latest-change selection and ledger merges, with a brute-force check."""
 
+# Ledger rows, changes and legs below are made up for the tests.
+
 from __future__ import annotations
 
 import datetime as dt
