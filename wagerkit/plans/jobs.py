@@ -24,7 +24,7 @@ from wagerkit.plans.summary import (
     group_legs,
     refresh_summary,
 )
-from wagerkit.session import quote_name, shared_dir
+from wagerkit.session import quote_name, run_id, shared_dir
 from wagerkit.sinks.catalog import table_exists
 from wagerkit.sinks.publish import staged_publish, table_properties
 from wagerkit.sources.routing import Environment
@@ -37,9 +37,15 @@ GROUP_KEYS = list(SUMMARY_KEYS)
 
 
 def _environment(spark: SparkSession, source: str, catalog=None, schema=None, source_catalog=None) -> Environment:
+    """Resolve the environment and create its output namespace when the catalog lacks it.
+
+    A namespace the catalog already knows is used as it is. One it lacks gets a folder of
+    its own under the shared folder: a session-scoped catalog forgets its tables while
+    their files stay, and a fresh folder keeps those files from clashing with new tables.
+    """
     env = Environment.resolve(spark, catalog, schema, source_catalog if source_catalog is not None else source)
     if not spark.catalog.databaseExists(env.namespace):
-        env.ensure_namespace(f"{shared_dir(spark)}/wagerkit-warehouse/{env.namespace}.db")
+        env.ensure_namespace(f"{shared_dir(spark)}/wagerkit-warehouse/{env.namespace}_{run_id()}.db")
     log.info("environment %s: outputs in %s, sources in %s", env.label, env.namespace, env.source_catalog)
     return env
 
