@@ -99,8 +99,9 @@ def apply_row_function(
 
     @F.pandas_udf(return_type)
     def batch(*series: pd.Series) -> pd.Series:
-        frame = pd.concat(series, axis=1, ignore_index=True)
-        return pd.Series([fn(*row) for row in frame.itertuples(index=False, name=None)], dtype=object)
+        if len(series) == 1:
+            return series[0].astype(object).where(series[0].notna(), None).map(fn, na_action=None)
+        return pd.Series([fn(*row) for row in zip(*series)], dtype=object)
 
     return df.withColumn(output, batch(*[F.col(f"`{c}`") for c in inputs]))
 
