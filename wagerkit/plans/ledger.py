@@ -117,6 +117,22 @@ def utc_day(col: str | Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(c) / 86400).cast("int"))
 
 
+def utc_day_range(col: str, day: dt.date) -> Column:
+    """``col`` within UTC calendar day ``day``, as a half-open range of instants.
+
+    Unlike a computed day, a plain range on the column reaches the Parquet scan as pushed
+    filters, so each day's batch reads only the row groups that can hold that day.
+    """
+    start = dt.datetime.combine(day, dt.time(0), dt.timezone.utc)
+    end = start + dt.timedelta(days=1)
+
+    def instant(t: dt.datetime) -> Column:
+        return F.lit(t.strftime("%Y-%m-%d %H:%M:%S+00:00")).cast("timestamp")
+
+    c = F.col(col)
+    return (c >= instant(start)) & (c < instant(end))
+
+
 # Merge jobs -------------------------------------------------------------------------------
 
 
@@ -263,7 +279,7 @@ def replay_by_day(
     for day in change_days(changes):
         if done_day is not None and day <= done_day:
             continue
-        batch = changes.where(utc_day("updated_ts") == F.lit(day))
+        batch = changes.where(utc_day_range("updated_ts", day))
         merge_changes(spark, target, batch, properties={PROGRESS_PROPERTY: day.isoformat()})
         merged.append(day)
         if stop_after is not None and stop_after(day):
