@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import sys
 import unicodedata
 from collections.abc import Callable, Sequence
 
@@ -94,8 +95,11 @@ def apply_row_function(
     """Append ``output`` computed by the caller's Python function ``fn`` of one row's inputs.
 
     The function runs through an Arrow-batched pandas UDF: rows travel to Python in
-    columnar batches, and ``fn`` is applied element-wise inside each batch.
+    columnar batches, and ``fn`` is applied element-wise inside each batch. The module that
+    defines ``fn`` (and this library) is shipped with the UDF by value, so workers need not
+    have it installed; large dependencies still belong on the executors (``--py-files``).
     """
+    _ship_by_value(fn)
 
     @F.pandas_udf(return_type)
     def batch(*series: pd.Series) -> pd.Series:
@@ -106,6 +110,20 @@ def apply_row_function(
     return df.withColumn(output, batch(*[F.col(f"`{c}`") for c in inputs]))
 
 
+def _ship_by_value(fn: Callable) -> None:
+    """Pickle the library, and the module defining ``fn``, by value for Python workers."""
+    from pyspark import cloudpickle
+
+    import wagerkit
+
+    cloudpickle.register_pickle_by_value(wagerkit)
+    module = sys.modules.get(getattr(fn, "__module__", "") or "")
+    if module is not None and module.__name__ not in ("__main__", "builtins") and not module.__name__.startswith("wagerkit"):
+        package = sys.modules.get(module.__name__.split(".")[0], module)
+        if getattr(package, "__file__", None) and "site-packages" not in package.__file__:
+            cloudpickle.register_pickle_by_value(package)
+
+
 def fold_accents(text: str | None) -> str | None:
     """Strip accents (``Montaña`` -> ``Montana``); an example of a caller's row function."""
     if text is None:
