@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+import subprocess
+import sys
 import tempfile
+from pathlib import Path
 from collections import Counter
 
 import pytest
-from pyspark.sql import SparkSession
-
 from wagerkit.sources.files import tolerant_read
 from wagerkit.sources.routing import Environment, environment_label
 from wagerkit.sources.schemas import LEGS_SCHEMA, SchemaMismatch, conform
@@ -95,8 +96,11 @@ def test_environment_settings_and_isolation(spark):
 
 
 def test_environment_without_session_raises():
-    active = SparkSession.getActiveSession()
-    if active is not None:
-        pytest.skip("a session is active in this process")
-    with pytest.raises(RuntimeError):
-        Environment.resolve(None)
+    # A fresh interpreter has no active session.
+    code = (
+        "from wagerkit.sources.routing import Environment\n"
+        "try:\n    Environment.resolve(None)\nexcept RuntimeError:\n    print('raised')\n"
+    )
+    root = Path(__file__).resolve().parents[1]
+    out = subprocess.run([sys.executable, "-c", code], cwd=root, capture_output=True, text=True, timeout=120)
+    assert out.stdout.strip() == "raised"

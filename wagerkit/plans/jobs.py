@@ -69,6 +69,9 @@ def betting_summary_refresh(
     run = refresh_summary(spark, env.read_source("bet_legs"), target, as_of, run_ts, user)
     log.info("summary totals: %s", run.totals.collect())
     log.info("rows after minus rows before: %s", run.row_delta)
+    # Both reports are bounded (10 and 20 rows).
+    log.info("top sports by bets: %s", run.top_sports.collect())
+    log.info("newest summary rows: %s", run.newest.collect())
     return spark.table(quote_name(target))
 
 

@@ -349,12 +349,17 @@ def ledger_latest_change_per_bet(spark: SparkSession, source: str) -> DataFrame:
 
 
 def ledger_change_validation(spark: SparkSession, source: str) -> DataFrame:
-    """Quarantined change rows with their reason; the quarantine is also written as a table."""
-    _, quarantined = split_changes(_changes(spark, source))
+    """Quarantined change rows with their reason.
+
+    Both sets are written: the quarantine for review and the valid changes for the next
+    step (the merge); the quarantine table is returned.
+    """
+    valid, quarantined = split_changes(_changes(spark, source))
     database = fresh_database(spark, "change_validation")
-    table = f"{database}.ledger_changes_quarantine"
-    overwrite_table(quarantined, table)
-    return spark.table(quote_name(table))
+    quarantine_table = f"{database}.ledger_changes_quarantine"
+    overwrite_table(quarantined, quarantine_table)
+    overwrite_table(valid, f"{database}.ledger_changes_valid")
+    return spark.table(quote_name(quarantine_table))
 
 
 def settled_totals_after_changes(spark: SparkSession, source: str) -> DataFrame:
