@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import Counter
+from decimal import Decimal
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from pyspark.sql import functions as F
 
@@ -14,6 +18,7 @@ from wagerkit.plans.jobs import merge_touched_groups, publish_all_time_summary
 from wagerkit.plans.summary import group_legs
 from wagerkit.session import quote_name
 from wagerkit.sinks.catalog import fresh_database
+from wagerkit.sources.schemas import LEGS_SCHEMA
 
 SOURCE = [(1, dt.date(2024, 1, 1)), (2, dt.date(2024, 1, 2)), (3, dt.date(2024, 1, 2)), (4, dt.date(2024, 1, 3)), (5, None)]
 
@@ -63,3 +68,41 @@ def test_incremental_summary_equals_full_summary(spark):
     assert Counter(map(tuple, spark.table(quote_name(target)).collect())) == full
     merge_touched_groups(spark, target, early)  # second run changes nothing
     assert Counter(map(tuple, spark.table(quote_name(target)).collect())) == full
+
+
+leg_rows = st.lists(
+    st.tuples(
+        st.one_of(st.none(), st.integers(1, 8)),
+        st.one_of(st.none(), st.integers(0, 3)),
+        st.sampled_from(["Soccer", "NBA", None, ""]),
+        st.one_of(st.none(), st.integers(1, 500)),
+        st.integers(1, 4),
+    ),
+    min_size=1,
+    max_size=25,
+)
+
+
+@settings(max_examples=8, deadline=None)
+@given(leg_rows, st.integers(1, 4))
+def test_incremental_summary_equals_full_summary_for_any_split(spark, raw, split):
+    # Legs made up for the test: NULL ids, times and names, repeated rows.
+    rows = [
+        (
+            bet,
+            1,
+            None if hour is None else dt.datetime(2024, 5, 1, hour),
+            sport,
+            "League",
+            "Winner",
+            None if cents is None else Decimal(cents) / 100,
+            dt.date(2024, 5, day),
+        )
+        for bet, hour, sport, cents, day in raw
+    ]
+    legs = spark.createDataFrame(rows, LEGS_SCHEMA)
+    target = f"{fresh_database(spark, 't_prop_incr')}.s"
+    publish_all_time_summary(spark, legs, target, through=dt.date(2024, 5, split))
+    merge_touched_groups(spark, target, legs)
+    full = Counter(map(tuple, group_legs(legs).collect()))
+    assert Counter(map(tuple, spark.table(quote_name(target)).collect())) == full
