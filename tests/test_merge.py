@@ -166,3 +166,34 @@ def test_stake_mismatches(spark):
     )
     got = {r.id: (r.legs_stake, r.leg_count) for r in stake_mismatches(ledger, legs).collect()}
     assert got == {2: (Decimal("3.00"), 2), 3: (None, 0)}
+
+
+def test_replay_by_day_resumes_at_the_first_unprocessed_day(spark):
+    from wagerkit.plans.ledger import PROGRESS_PROPERTY, publish_ledger, replay_by_day
+    from wagerkit.sinks.catalog import fresh_database
+    from wagerkit.sinks.publish import table_properties
+
+    def change(cid, bet, status, day, hour):
+        return (cid, bet, dt.date(2024, 6, 9), status, Decimal("10.00"), Decimal("1.00"),
+                dt.datetime(2024, 6, day, hour, tzinfo=dt.timezone.utc))
+
+    ledger_rows = [_ledger_row(1, "pending", None, None), _ledger_row(2, "won", "20.00")]
+    changes = [
+        change(10, 1, "won", 10, 23),
+        change(11, 1, "lost", 11, 0),  # next UTC day
+        change(12, 3, "void", 11, 5),
+        change(13, 2, "lost", 12, 1),
+        change(13, 2, "lost", 12, 1),  # replay
+        change(14, None, "won", 12, 2),
+    ]
+    ldf = spark.createDataFrame(ledger_rows, LEDGER_SCHEMA)
+    cdf = spark.createDataFrame(changes, CHANGES_SCHEMA)
+    target = f"{fresh_database(spark, 't_replay')}.ledger"
+    publish_ledger(spark, ldf, target)
+    first = replay_by_day(spark, target, cdf, stop_after=lambda day: True)
+    assert first == [dt.date(2024, 6, 10)]
+    assert table_properties(spark, target)[PROGRESS_PROPERTY] == "2024-06-10"
+    rest = replay_by_day(spark, target, cdf)
+    assert rest == [dt.date(2024, 6, 11), dt.date(2024, 6, 12)]
+    assert replay_by_day(spark, target, cdf) == []
+    assert _norm(map(tuple, spark.table(target).collect())) == _norm(map(tuple, apply_changes(ldf, cdf).collect()))
