@@ -197,3 +197,15 @@ def test_replay_by_day_resumes_at_the_first_unprocessed_day(spark):
     assert rest == [dt.date(2024, 6, 11), dt.date(2024, 6, 12)]
     assert replay_by_day(spark, target, cdf) == []
     assert _norm(map(tuple, spark.table(target).collect())) == _norm(map(tuple, apply_changes(ldf, cdf).collect()))
+
+
+def test_incremental_merge_creates_a_missing_ledger_from_every_change(spark):
+    from wagerkit.plans.ledger import incremental_merge
+    from wagerkit.sinks.catalog import fresh_database
+
+    changes = [_change(1, 5, "won", "1.00", 1), _change(2, 6, "lost", "0.00", 2), _change(3, None, "won", "1.00", 3)]
+    cdf = spark.createDataFrame(changes, CHANGES_SCHEMA)
+    target = f"{fresh_database(spark, 't_incr_missing')}.ledger"
+    report = incremental_merge(spark, target, cdf)
+    assert report.mark is None and report.rows_before == 0 and report.rows_after == 2
+    assert sorted(r.id for r in spark.table(target).collect()) == [5, 6]

@@ -95,3 +95,17 @@ def test_as_of_moves_only_the_lower_bound(spark):
     later = build_summary(legs, dt.date(2024, 4, 30), 30).collect()
     # Nothing from before 2024-03-31, everything after, and NULL times never.
     assert {r.bet_date for r in later} == {ts("2024-04-02 09:00:00")}
+
+
+def test_refresh_gate_keeps_the_target_when_the_summary_is_empty(spark):
+    from wagerkit.plans.summary import refresh_summary
+    from wagerkit.sinks.catalog import fresh_database
+
+    legs = legs_small(spark)
+    target = f"{fresh_database(spark, 't_gate')}.summary"
+    run_ts = dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc)
+    refresh_summary(spark, legs, target, as_of=AS_OF, run_ts=run_ts)
+    before = sorted(map(tuple, spark.table(target).collect()), key=str)
+    with pytest.raises(ValidationFailed):
+        refresh_summary(spark, legs, target, as_of=dt.date(2030, 1, 1), run_ts=run_ts)
+    assert sorted(map(tuple, spark.table(target).collect()), key=str) == before
