@@ -14,13 +14,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagerkit.functions.audit import add_audit_columns
 from wagerkit.functions.time import typed_literal
 from wagerkit.operators.merge import upsert
 from wagerkit.plans.summary import (
     DEFAULT_AS_OF,
     SUMMARY_KEYS,
-    derive_columns,
     group_legs,
     refresh_summary,
 )
@@ -182,8 +180,3 @@ def routed_ledger_publish(
     staged_publish(env.read_source("bet_ledger"), target)
     log.info("published %s for environment %s", target, env.label)
     return spark.table(quote_name(target))
-
-
-def stamped_rows(df: DataFrame, user: str, run_ts: dt.datetime) -> DataFrame:
-    """Derived summary columns plus audit columns, for publishing a grouped summary."""
-    return add_audit_columns(derive_columns(df), user=user, run_ts=run_ts)

@@ -12,11 +12,6 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
-def is_view(spark: SparkSession, name: str) -> bool:
-    """True when ``name`` exists and is a view."""
-    return spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "VIEW"
-
-
 def fresh_database(spark: SparkSession, prefix: str) -> str:
     """Create a uniquely named database below the shared job folder and return its name.
 
