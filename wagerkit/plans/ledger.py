@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -157,16 +158,24 @@ def _row_count(spark: SparkSession, table: str) -> int:
     return recorded if recorded is not None else spark.table(quote_name(table)).count()
 
 
-def ledger_buckets(spark: SparkSession, target: str, buckets: int | None = None) -> int:
-    """Bucket count for ledger versions: the existing ledger's, else ``buckets``, else the
-    session's shuffle partition count (a bucketed side is reused by a join only when it has
-    at least that many buckets)."""
+ROWS_PER_BUCKET = 1_000_000
+
+
+def ledger_buckets(spark: SparkSession, target: str, rows: DataFrame, buckets: int | None = None) -> int:
+    """Bucket count for ledger slots.
+
+    An existing ledger keeps its count, so every merge can reuse its buckets. A new one
+    gets ``buckets`` when given, else about a million rows per bucket (counted from the
+    rows, once, when the ledger is first created). A join reuses the buckets when there are
+    at least ``spark.sql.shuffle.partitions`` of them, which holds for large ledgers; a
+    small ledger gets few buckets and is simply shuffled, which is cheap at that size.
+    """
     spec = bucket_spec(spark, target)
     if spec is not None and spec[1] == ["id"]:
         return spec[0]
     if buckets:
         return int(buckets)
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(1, math.ceil(rows.count() / ROWS_PER_BUCKET))
 
 
 def publish_ledger(
@@ -176,12 +185,12 @@ def publish_ledger(
     buckets: int | None = None,
     **kwargs,
 ):
-    """Publish ledger rows as a version bucketed (and sorted) by ``id``.
+    """Publish ledger rows as a slot bucketed (and sorted) by ``id``.
 
-    Later merges join the ledger on ``id``; with matching buckets Spark reads each bucket
-    in place and shuffles only the (much smaller) change batch.
+    Later merges join the ledger on ``id``; with enough buckets Spark reads each bucket in
+    place and shuffles only the (much smaller) change batch.
     """
-    n = ledger_buckets(spark, target, buckets)
+    n = ledger_buckets(spark, target, rows, buckets)
     return staged_publish(rows, target, bucket_by=(n, ["id"]), **kwargs)
 
 
