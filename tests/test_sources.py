@@ -104,3 +104,15 @@ def test_environment_without_session_raises():
     root = Path(__file__).resolve().parents[1]
     out = subprocess.run([sys.executable, "-c", code], cwd=root, capture_output=True, text=True, timeout=120)
     assert out.stdout.strip() == "raised"
+
+
+def test_routed_publish_keeps_catalogs_apart(spark, small_dir):
+    from wagerkit.plans.jobs import routed_ledger_publish
+
+    qa = routed_ledger_publish(spark, small_dir, catalog="qa_iso", schema="ledger_iso")
+    assert qa.count() == spark.read.parquet(f"{small_dir}/bet_ledger.parquet").count()
+    qa_env = Environment.resolve(spark, catalog="qa_iso", schema="ledger_iso")
+    prd_env = Environment.resolve(spark, catalog="prd_iso", schema="ledger_iso")
+    assert spark.catalog.tableExists(qa_env.table_name("bet_ledger"))
+    assert not spark.catalog.tableExists(prd_env.table_name("bet_ledger"))
+    assert (qa_env.label, prd_env.label) == ("qa", "prd")
