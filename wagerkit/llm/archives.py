@@ -19,13 +19,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagerkit.llm.packages import PackageWriter, record_places, stretches
-from wagerkit.llm.staging import fresh_folder, staged
+from wagerkit.llm.staging import dealt_out, fresh_folder, staged
 from wagerkit.sources import read_source
 
 #: Payloads shorter than this are always stored in full.
 LEAST_SHARED_BYTES = 100
 PACKAGE_BYTES = 256 << 20
 STRETCH_BYTES = 4 << 20
+RANGES_PER_TASK = 16
 
 _RECORD = "record_id string, target_uri string, record_type string, refers_to string, payload_bytes long, payload_digest string"
 
@@ -158,8 +159,7 @@ def read_packages(packages: DataFrame, payloads: bool = False) -> DataFrame:
     fields = [("payload_bytes", pa.int64()) if "bytes" in f else (f.split()[0], pa.string()) for f in _RECORD.split(", ")]
     shape = pa.schema(fields + [("payload", pa.binary())] * payloads)
     ranges = packages.select("path").mapInArrow(find, "path string, start long, lengths array<long>")
-    dealt = ranges.repartition(F.xxhash64("path", "start"))
-    return dealt.mapInArrow(fetch, _RECORD + ", payload binary" * payloads)
+    return dealt_out(ranges, "ranges", RANGES_PER_TASK, "path", "start").mapInArrow(fetch, _RECORD + ", payload binary" * payloads)
 
 
 def archived_pages(spark: SparkSession, source: str) -> DataFrame:

@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from wagerkit.llm.staging import staged
+from wagerkit.llm.staging import dealt_out, staged
 
 BLOCK_BYTES = 4 << 20
+BLOCKS_PER_TASK = 32
 
 
 def separator_positions(tokens: np.ndarray, separator: int) -> np.ndarray:
@@ -59,7 +60,7 @@ def token_counts(files: DataFrame, separator: int, width: int = 2, block_bytes:
             yield pa.RecordBatch.from_pydict({name: [value] for name, value in row.items()} | {"ends": [ends]})
 
     blocks = files.select("path").mapInArrow(cut, "path string, first long, last long")
-    blocks = blocks.repartition(F.xxhash64("path", "first"))
+    blocks = dealt_out(blocks, "blocks", BLOCKS_PER_TASK, "path", "first")
     found = staged(blocks.mapInArrow(search, "path string, first long, last long, ends array<long>"), "separators")
 
     earlier = Window.partitionBy("path").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)

@@ -22,3 +22,11 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     path = fresh_folder(df, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def dealt_out(df: DataFrame, name: str, per_task: int, *keys: str) -> DataFrame:
+    """Spread the rows of a small table over tasks, about ``per_task`` each, for work that is
+    large per row: by their bytes alone Spark would give them all to one task."""
+    rows = staged(df, name)
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // per_task))
+    return rows.repartition(tasks, *keys)
