@@ -103,18 +103,18 @@ def clause_weight(symbols: Sequence[int], weights: Sequence[float]) -> float:
     states = dict.fromkeys(MACHINES, 0)
     total, threat = 0.0, 0.0
     for symbol, weight in zip(symbols, weights):
+        factor = {name: MACHINES[name][1][state] for name, state in states.items()}
+        calm = factor["negation"] * factor["report"]
         for name, (moves, _) in MACHINES.items():
             move = moves[states[name]]
             states[name] = move.get(symbol, move[None])
-        if symbol == END:
-            threat = 0.0
-        setting = states["negation"], states["report"]
-        calm = MACHINES["negation"][1][setting[0]] * MACHINES["report"][1][setting[1]]
         if symbol == INSULT:
-            total += weight * calm * MACHINES["target"][1][states["target"]]
+            total += weight * calm * factor["target"]
         elif symbol == THREAT:
             threat = THREAT_WEIGHT * calm
-        if threat and states["target"] and symbol in (THREAT, TARGET):
+        elif symbol == END:
+            threat = 0.0
+        if threat and states["target"]:
             total += threat
             threat = 0.0
     return total
