@@ -48,7 +48,7 @@ def token_counts(files: DataFrame, separator: int, width: int = 2, block_bytes:
                 raise ValueError(f"{path} does not hold whole {width}-byte ids")
             first = np.arange(0, size // width, step)
             last = np.minimum(first + step, size // width)
-            yield pa.RecordBatch.from_pydict({"path": [path] * first.size, "first": first, "last": last})
+            yield pa.RecordBatch.from_pydict({"path": pa.array([path] * first.size, pa.string()), "first": first, "last": last})
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
@@ -65,7 +65,7 @@ def token_counts(files: DataFrame, separator: int, width: int = 2, block_bytes:
 
     earlier = Window.partitionBy("path").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        found.select("path", "first", "last", F.size("ends").alias("closed"), F.element_at("ends", -1).alias("end"))
+        found.select("path", "first", "last", F.size("ends").alias("closed"), F.try_element_at("ends", F.lit(-1)).alias("end"))
         .withColumn("begin", F.coalesce(F.max("end").over(earlier) + 1, F.lit(0)))
         .withColumn("before", F.coalesce(F.sum("closed").over(earlier), F.lit(0)))
     )
