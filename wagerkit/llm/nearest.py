@@ -206,7 +206,7 @@ def _search(index: Index, queries: DataFrame, candidates: DataFrame) -> DataFram
     )
 
 
-def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = NEIGHBOURS) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, is_query: Column | str, count: int = NEIGHBOURS) -> DataFrame:
     """The ``count`` rows of largest inner product for every row where ``is_query`` holds.
 
     ``vectors`` has ``vec_id`` and ``embedding``; ``is_query`` is a condition on ``vec_id``.
