@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from wagerkit.llm.packages import PackageWriter, record_places, stretches
 from wagerkit.llm.staging import dealt_out, fresh_folder, staged
+from wagerkit.llm.tasks import map_batches
 from wagerkit.sources import read_source
 
 #: Payloads shorter than this are always stored in full.
@@ -126,7 +127,7 @@ def write_packages(records: DataFrame, folder: str) -> DataFrame:
             stream.close()
             yield pa.RecordBatch.from_pydict({"path": [f"{folder}/{name}"], "records": [count]})
 
-    return records.select("id", "uri", "payload", "digest", "first").mapInArrow(run, "path string, records long")
+    return map_batches(records.select("id", "uri", "payload", "digest", "first"), run, "path string, records long")
 
 
 def read_packages(packages: DataFrame, payloads: bool = False) -> DataFrame:
@@ -158,8 +159,9 @@ def read_packages(packages: DataFrame, payloads: bool = False) -> DataFrame:
 
     fields = [("payload_bytes", pa.int64()) if "bytes" in f else (f.split()[0], pa.string()) for f in _RECORD.split(", ")]
     shape = pa.schema(fields + [("payload", pa.binary())] * payloads)
-    ranges = packages.select("path").mapInArrow(find, "path string, start long, lengths array<long>")
-    return dealt_out(ranges, "ranges", RANGES_PER_TASK, "path", "start").mapInArrow(fetch, _RECORD + ", payload binary" * payloads)
+    ranges = map_batches(packages.select("path"), find, "path string, start long, lengths array<long>")
+    dealt = dealt_out(ranges, "ranges", RANGES_PER_TASK, "path", "start")
+    return map_batches(dealt, fetch, _RECORD + ", payload binary" * payloads)
 
 
 def archived_pages(spark: SparkSession, source: str) -> DataFrame:

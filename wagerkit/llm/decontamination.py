@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
+from wagerkit.llm.tasks import map_batches
 from wagerkit.llm.words import WORD, shingle_hashes, tokens_of
 from wagerkit.sources import read_source
 
@@ -165,7 +166,7 @@ def find_contained(documents: DataFrame, items: DataFrame, least: float = LEAST_
                     names=["doc_id", "item_id", "contained"],
                 )
 
-        found = documents.select("doc_id", "text").mapInArrow(run, schema)
+        found = map_batches(documents.select("doc_id", "text"), run, schema)
         result = found if result is None else result.union(found)
     return result
 
@@ -179,7 +180,7 @@ def drop_contaminated(documents: DataFrame, items: DataFrame, least: float = LEA
                 texts = batch.column(batch.schema.get_field_index("text")).to_pylist()
                 yield batch.filter(pa.array([not found for found in contained(texts, block, least)], pa.bool_()))
 
-        documents = documents.mapInArrow(run, documents.schema)
+        documents = map_batches(documents, run, documents.schema)
     return documents
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagerkit.llm.samples import labelled_texts, split_of
+from wagerkit.llm.tasks import map_batches
 from wagerkit.llm.words import Tokens, mix, tokens_of
 from wagerkit.sources import read_source
 
@@ -103,13 +104,8 @@ def train(documents: DataFrame, labels: DataFrame, label: str = "quality", rows:
         )
 
     sample = labelled_texts(documents, labels, label, rows)
-    found = (
-        sample.repartition(1)
-        .sortWithinPartitions("order")
-        .select("target", "text")
-        .mapInArrow(fit, "feature long, weight double")
-        .toPandas()
-    )
+    in_order = sample.repartition(1).sortWithinPartitions("order").select("target", "text")
+    found = map_batches(in_order, fit, "feature long, weight double").toPandas()
     bias = found["feature"] < 0
     return Model(
         found.loc[~bias, "feature"].to_numpy(np.int64),
@@ -135,7 +131,7 @@ def score(documents: DataFrame, model: Model) -> DataFrame:
             )
 
     ids = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {ids}, score double")
+    return map_batches(documents.select("doc_id", "text"), run, f"doc_id {ids}, score double")
 
 
 def document_quality(spark: SparkSession, source: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from wagerkit.llm.staging import dealt_out, staged
+from wagerkit.llm.tasks import map_batches
 
 BLOCK_BYTES = 4 << 20
 BLOCKS_PER_TASK = 32
@@ -59,9 +60,9 @@ def token_counts(files: DataFrame, separator: int, width: int = 2, block_bytes:
             ends = separator_positions(tokens, separator) + row["first"]
             yield pa.RecordBatch.from_pydict({name: [value] for name, value in row.items()} | {"ends": [ends]})
 
-    blocks = files.select("path").mapInArrow(cut, "path string, first long, last long")
+    blocks = map_batches(files.select("path"), cut, "path string, first long, last long")
     blocks = dealt_out(blocks, "blocks", BLOCKS_PER_TASK, "path", "first")
-    found = staged(blocks.mapInArrow(search, "path string, first long, last long, ends array<long>"), "separators")
+    found = staged(map_batches(blocks, search, "path string, first long, last long, ends array<long>"), "separators")
 
     earlier = Window.partitionBy("path").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
     carried = (

@@ -32,6 +32,7 @@ from pyspark.sql.window import Window
 
 from wagerkit.llm.components import connected_components
 from wagerkit.llm.staging import staged
+from wagerkit.llm.tasks import map_batches
 from wagerkit.sources import read_source
 
 BITS = 64
@@ -81,7 +82,7 @@ def fingerprints(documents: DataFrame, length: int = SHINGLE_WORDS, *kept: Colum
             columns = {name: batch.column(name) for name in others.names} | {"bits": pa.array(bits.view(np.int64))}
             yield pa.RecordBatch.from_pydict(columns)
 
-    return rows.mapInArrow(run, StructType(others.fields + [StructField("bits", LongType())]))
+    return map_batches(rows, run, StructType(others.fields + [StructField("bits", LongType())]))
 
 
 def _signed(value: int) -> int:

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagerkit.llm.samples import labelled_texts, split_of
+from wagerkit.llm.tasks import map_batches
 from wagerkit.llm.words import MARK, WORD, Tokens, mix, tokens_of
 from wagerkit.sources import read_source
 
@@ -214,13 +215,8 @@ def train(documents: DataFrame, labels: DataFrame, label: str = "toxic", rows: i
         units, weights = learn_units(stream)
         yield pa.RecordBatch.from_arrays([pa.array(units.view(np.int64)), pa.array(weights)], names=["unit", "weight"])
 
-    found = (
-        sample.repartition(1)
-        .sortWithinPartitions(F.desc("target"), "order")
-        .select("target", "text")
-        .mapInArrow(learn, "unit long, weight double")
-        .toPandas()
-    )
+    toxic_first = sample.repartition(1).sortWithinPartitions(F.desc("target"), "order").select("target", "text")
+    found = map_batches(toxic_first, learn, "unit long, weight double").toPandas()
     if found.empty:
         units, weights = learn_units(iter(()))
     else:
@@ -240,7 +236,7 @@ def _with_weight(rows: DataFrame, grammar: Grammar, kept: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(kept), pa.array(weights)], names=[kept, "weight"])
 
     kind = rows.schema[kept].dataType.simpleString()
-    return rows.select(kept, "text").mapInArrow(run, f"{kept} {kind}, weight double")
+    return map_batches(rows.select(kept, "text"), run, f"{kept} {kind}, weight double")
 
 
 def _weights(texts: Sequence[str | None], grammar: Grammar) -> np.ndarray:
@@ -267,7 +263,7 @@ def keep_civil(documents: DataFrame, grammar: Grammar, reject: float = REJECT) -
             text = batch.column(batch.schema.get_field_index("text"))
             yield batch.filter(pa.array(_weights(text.to_pylist(), grammar) < limit))
 
-    return documents.mapInArrow(run, documents.schema)
+    return map_batches(documents, run, documents.schema)
 
 
 def training_labels(labels: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 A text is cut into tokens without a Python step per word: runs of letters, digits and
 non-ASCII bytes are words, runs of other printable bytes are marks, and everything up to
 U+0020 separates. Each token gets a 64-bit polynomial hash of its bytes, taken from one
-running sum over the text. Texts are handled in pieces of about a megabyte, cut only at
+running sum over the text. Texts are handled in pieces of about half a megabyte, cut only at
 white space, so memory does not grow with the length of a text or of a batch.
 """
 
@@ -13,9 +13,10 @@ from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 WORD, MARK = 1, 2
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 500_000
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -41,23 +42,16 @@ def _byte_values() -> np.ndarray:
 _CLASSES, _VALUES = _byte_classes(), _byte_values()
 
 
-_POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+_POWERS = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers 0..size-1 of the hash base and of its inverse, modulo 2**64."""
-    if size in _POWERS:
-        return _POWERS[size]
-    up, down = np.empty(size, np.uint64), np.empty(size, np.uint64)
-    for out, base in ((up, _BASE), (down, pow(_BASE, -1, 2**64))):
-        out[0] = 1
-        done, step = 1, base
-        while done < size:
-            out[done : 2 * done] = out[: min(done, size - done)] * np.uint64(step)
-            done, step = 2 * done, step * step % 2**64
-    if len(_POWERS) < 16:
-        _POWERS[size] = up, down
-    return up, down
+def _powers(size: int) -> list[np.ndarray]:
+    """At least ``size`` powers of the hash base and of its inverse, modulo 2**64."""
+    for i, base in enumerate((_BASE, pow(_BASE, -1, 2**64))):
+        while _POWERS[i].size < size:
+            done = _POWERS[i].size
+            _POWERS[i] = np.concatenate([_POWERS[i], _POWERS[i] * np.uint64(pow(base, done, 2**64))])
+    return _POWERS
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -82,8 +76,7 @@ def _tokens(data: np.ndarray, prefixes: Sequence[int]) -> tuple[np.ndarray, Toke
     change = np.flatnonzero(classes[1:] != classes[:-1]) + 1
     starts = change[classes[change] != 0]
     ends = change[classes[change - 1] != 0]
-    size = 1 << max(10, int(data.size - 1).bit_length())
-    up, down = _powers(size)
+    up, down = _powers(data.size)
     sums = np.cumsum(_VALUES[data] * up[: data.size], dtype=np.uint64)
     before = sums[starts - 1]
     shift = down[starts]
@@ -138,6 +131,13 @@ def _together(texts: list[bytes], prefixes: Sequence[int]) -> Iterator[Tokens]:
         yield Tokens(found.hashes[low:high], found.classes[low:high], found.prefixes[:, low:high])
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1024) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, for work that needs much memory per row."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def shingle_hashes(words: np.ndarray, length: int) -> np.ndarray:
     """Hashes of all runs of ``length`` consecutive words; a shorter text is one run, no words none."""
     if words.size == 0:
