@@ -22,15 +22,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from wagerkit.llm.words import WORD, mix, tokens_of
+from wagerkit.llm.tasks import map_batches
+from wagerkit.llm.words import WORD, mix, small_batches, tokens_of
 from wagerkit.sources import read_source
 
 BACKOFF = 0.4
 LEAST_COUNT = 2
 #: Documents searched for common pairs, and the share of all pairs that makes one common.
 SAMPLED_DOCUMENTS, COMMON_SHARE = 5_000, 1e-5
-#: Pairs counted together in one task.
-PARTITION_PAIRS = 3_000_000
+#: Pairs counted together in one task, and parts they are dealt in so that tasks are even.
+PARTITION_PAIRS, PARTS_PER_PARTITION = 2_000_000, 4
 
 _CELL_BITS = 22
 _CELLS = 1 << _CELL_BITS
@@ -83,6 +84,13 @@ def _second(pairs: np.ndarray) -> np.ndarray:
     return (pairs >> np.uint64(64 - 2 * _CELL_BITS)).astype(np.int64) & (_CELLS - 1)
 
 
+def _rows(schema: pa.Schema, count: int, columns: dict) -> pa.RecordBatch:
+    """A batch of ``count`` rows in which columns that are not given are null."""
+    arrays = [columns.get(field.name, pa.nulls(count, field.type)) for field in schema]
+    arrays = [a if isinstance(a, pa.Array) else pa.array(a, field.type) for a, field in zip(arrays, schema)]
+    return pa.RecordBatch.from_arrays(arrays, schema=schema)
+
+
 def _words_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
     for tokens in tokens_of(batch.column("text").to_pylist()):
         yield tokens.hashes[tokens.classes == WORD]
@@ -100,7 +108,7 @@ def _common_pairs(documents: DataFrame) -> np.ndarray:
 
     every = max(1, documents.count() // SAMPLED_DOCUMENTS)
     sample = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).limit(2 * SAMPLED_DOCUMENTS)
-    found = sample.select("text").repartition(1).mapInArrow(find, "pair long").toPandas()
+    found = map_batches(sample.select("text").repartition(1), find, "pair long").toPandas()
     return np.sort(found["pair"].to_numpy(np.int64).view(np.uint64))
 
 
@@ -111,11 +119,11 @@ def count_corpus(documents: DataFrame) -> Counts:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells, pairs = np.zeros(_CELLS, np.int64), np.zeros(common.size, np.int64)
-        for batch in batches:
+        for batch in small_batches(batches):
             words = list(_words_of(batch))
-            cells += np.bincount(_cell(np.concatenate([*words, np.empty(0, np.uint64)])), minlength=_CELLS)
-            at = np.concatenate([np.empty(0, np.int64), *(blank.common_at(pair_keys(w)) for w in words)])
-            pairs += np.bincount(at[at >= 0], minlength=common.size)
+            np.add.at(cells, _cell(np.concatenate(words)), 1)
+            at = np.concatenate([blank.common_at(pair_keys(w)) for w in words])
+            np.add.at(pairs, at[at >= 0], 1)
         # common pairs are numbered after the cells
         counts = np.concatenate([cells, pairs])
         used = np.flatnonzero(counts)
@@ -123,7 +131,7 @@ def count_corpus(documents: DataFrame) -> Counts:
             part = used[start : start + (1 << 16)]
             yield pa.RecordBatch.from_pydict({"cell": part, "count": counts[part]})
 
-    found = documents.select("text").mapInArrow(count, "cell long, count long").groupBy("cell").agg(F.sum("count").alias("count"))
+    found = map_batches(documents.select("text"), count, "cell long, count long").groupBy("cell").agg(F.sum("count").alias("count"))
     rows = found.toArrow()
     counts = np.zeros(_CELLS + common.size)
     counts[rows["cell"].to_numpy()] = rows["count"].to_numpy()
@@ -140,81 +148,94 @@ def score(documents: DataFrame, counts: Counts | None = None) -> DataFrame:
     """
     counts = counts or count_corpus(documents)
     partitions = -(-counts.words // PARTITION_PAIRS)
+    parts = partitions * PARTS_PER_PARTITION
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row with each document's own part of the score, and its rare pairs by partition."""
-        for batch in batches:
-            rows: dict[str, list] = {name: [] for name in ("part", "document", "doc_id", "words", "value", "pairs")}
-            ids, documents = batch.column("doc_id").to_pylist(), batch.column("document").to_pylist()
-            for doc_id, document, words in zip(ids, documents, _words_of(batch)):
-                pairs = pair_keys(words)
-                value = float(counts.backoff(pairs).sum())
-                if words.size:
-                    value += float(counts.log_cells[_cell(words[:1])][0] - np.log(counts.words))
-                at = counts.common_at(pairs)
-                value += float(counts.gain(pairs[at >= 0], counts.common_counts[at[at >= 0]]).sum())
-                pairs = pairs[at < 0]
-                part = (mix(pairs) % np.uint64(partitions)).astype(np.int32)
-                order = np.argsort(part, kind="stable")
-                parts, starts = np.unique(part[order], return_index=True)
-                groups = np.split(pairs[order].view(np.int64), starts[1:]) if parts.size else []
-                rows["part"] += [document % partitions, *parts.tolist()]
-                rows["document"] += [document] * (1 + len(groups))
-                rows["doc_id"] += [doc_id] + [None] * len(groups)
-                rows["words"] += [words.size] + [None] * len(groups)
-                rows["value"] += [value] + [None] * len(groups)
-                rows["pairs"] += [None, *groups]
-            yield pa.RecordBatch.from_pydict(rows, schema=shape)
+        """A row for each document with the part of its score that is known already, and a row
+        for each part of the pairs with runs of pairs by document."""
+        for batch in small_batches(batches):
+            documents = batch.column("document").to_numpy()
+            words = list(_words_of(batch))
+            pairs = [pair_keys(w) for w in words]
+            owners = np.repeat(np.arange(len(pairs)), [p.size for p in pairs])
+            pairs = np.concatenate(pairs)
+            value = np.bincount(owners, counts.backoff(pairs), len(words))
+            value += [counts.log_cells[_cell(w[:1])].sum() - np.log(counts.words) if w.size else 0.0 for w in words]
+            at = counts.common_at(pairs)
+            known = at >= 0
+            value += np.bincount(owners[known], counts.gain(pairs[known], counts.common_counts[at[known]]), len(words))
+            own = {"part": documents % parts, "document": documents, "doc_id": batch.column("doc_id")}
+            own |= {"words": [w.size for w in words], "value": value}
+            yield _rows(shape, len(words), own)
+
+            pairs, owners = pairs[~known], owners[~known]
+            part = (mix(pairs) % np.uint64(parts)).astype(np.int64)
+            order = np.argsort(part, kind="stable")
+            part, owners, pairs = part[order], owners[order], pairs[order]
+            runs = np.flatnonzero(np.diff(part * len(words) + owners, prepend=-1))
+            heads = np.flatnonzero(np.diff(part[runs], prepend=-1))
+            ends = np.append(heads, runs.size)
+            lists = {
+                "owners": (ends, documents[owners[runs]]),
+                "lengths": (ends, np.diff(runs, append=pairs.size)),
+                "pairs": (np.append(runs, pairs.size)[ends], pairs.view(np.int64)),
+            }
+            lists = {n: pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(v, pa.int64())) for n, (at, v) in lists.items()}
+            yield _rows(shape, heads.size, {"part": part[runs[heads]]} | lists)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Count a partition's pairs and add their gains up by document."""
-        documents, pairs = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        """Count a partition's pairs, add their gains up by document, and send them home."""
+        found: dict[str, list[np.ndarray]] = {name: [np.empty(0, np.int64)] for name in ("owners", "lengths", "pairs")}
         for batch in batches:
             own = batch.filter(batch.column("words").is_valid())
-            yield own.select(["document", "doc_id", "words", "value"])
-            dealt = batch.filter(batch.column("pairs").is_valid())
-            lists = dealt.column("pairs")
-            documents.append(np.repeat(dealt.column("document").to_numpy(), lists.value_lengths().to_numpy(zero_copy_only=False)))
-            pairs.append(lists.flatten().to_numpy())
-        keys, at, number = np.unique(np.concatenate(pairs).view(np.uint64), return_inverse=True, return_counts=True)
-        gains = counts.gain(keys, number)[at]
-        held, at = np.unique(np.concatenate(documents), return_inverse=True)
-        value = pa.array(np.bincount(at, gains, held.size))
-        empty = [pa.nulls(held.size, shape.field(name).type) for name in ("doc_id", "words")]
-        yield pa.RecordBatch.from_arrays([pa.array(held), *empty, value], names=["document", "doc_id", "words", "value"])
+            home = own.column("document").to_numpy() % partitions
+            yield _rows(sums_shape, own.num_rows, {"home": home} | {n: own.column(n) for n in own.schema.names[1:5]})
+            for name, arrays in found.items():
+                arrays.append(batch.column(name).flatten().to_numpy())
+        pairs = np.concatenate(found.pop("pairs")).view(np.uint64)
+        if pairs.size:
+            keys, at, number = np.unique(pairs, return_inverse=True, return_counts=True)
+            lengths = np.concatenate(found["lengths"])
+            sums = np.add.reduceat(counts.gain(keys, number)[at], np.cumsum(lengths) - lengths)
+            owners, at = np.unique(np.concatenate(found["owners"]), return_inverse=True)
+            sums = np.bincount(at, sums)
+            order = np.argsort(owners % partitions, kind="stable")
+            homes, starts = np.unique((owners % partitions)[order], return_index=True)
+            ends = pa.array(np.append(starts, owners.size), pa.int32())
+            lists = {"owners": pa.ListArray.from_arrays(ends, pa.array(owners[order]))}
+            lists["sums"] = pa.ListArray.from_arrays(ends, pa.array(sums[order]))
+            yield _rows(sums_shape, homes.size, {"home": homes} | lists)
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Join the sums to their documents. Rows equal in id and text share one sum evenly."""
+        own, owners, sums = [], [np.empty(0, np.int64)], [np.empty(0)]
+        for batch in batches:
+            own.append(batch.filter(batch.column("words").is_valid()).select(["document", "doc_id", "words", "value"]))
+            owners.append(batch.column("owners").flatten().to_numpy())
+            sums.append(batch.column("sums").flatten().to_numpy())
+        if not own:
+            return
+        documents, copies = np.unique(np.concatenate([b.column("document").to_numpy() for b in own]), return_counts=True)
+        gains = np.bincount(np.searchsorted(documents, np.concatenate(owners)), np.concatenate(sums), documents.size) / copies
+        for batch in own:
+            words = batch.column("words").to_numpy()
+            value = batch.column("value").to_numpy() + gains[np.searchsorted(documents, batch.column("document").to_numpy())]
+            score = pa.array(value / np.maximum(words, 1), mask=words == 0)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("words"), score], names=["doc_id", "words", "score"])
 
     kind = documents.schema["doc_id"].dataType
-    shape = pa.schema(
-        [
-            ("part", pa.int32()),
-            ("document", pa.int64()),
-            ("doc_id", to_arrow_type(kind)),
-            ("words", pa.int64()),
-            ("value", pa.float64()),
-            ("pairs", pa.list_(pa.int64())),
-        ]
-    )
-    columns = f"document long, doc_id {kind.simpleString()}, words long, value double"
+    own = [("document", pa.int64()), ("doc_id", to_arrow_type(kind)), ("words", pa.int64()), ("value", pa.float64())]
+    lists = [(name, pa.list_(pa.int64())) for name in ("owners", "lengths", "pairs")]
+    shape = pa.schema([("part", pa.int64()), *own, *lists])
+    sums_shape = pa.schema([("home", pa.int64()), *own, lists[0], ("sums", pa.list_(pa.float64()))])
+    columns = f"document long, doc_id {kind.simpleString()}, words long, value double, owners array<long>"
+
     rows = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("document"))
-    summed = (
-        rows.mapInArrow(deal, f"part int, {columns}, pairs array<long>")
-        .repartition(partitions, "part")
-        .mapInArrow(add_up, columns)
-        .groupBy("document")
-        .agg(
-            F.max("doc_id").alias("doc_id"),
-            F.count("words").alias("copies"),
-            F.sum("words").alias("total"),
-            F.sum("value").alias("value"),
-        )
+    dealt = map_batches(rows, deal, f"part long, {columns}, lengths array<long>, pairs array<long>")
+    summed = map_batches(dealt.repartition(partitions, "part"), add_up, f"home long, {columns}, sums array<double>")
+    return map_batches(
+        summed.repartition(partitions, "home"), finish, f"doc_id {kind.simpleString()}, words long, score double"
     )
-    # rows equal in id and text were summed together; each gets the common mean back
-    return summed.select(
-        F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"),
-        "doc_id",
-        (F.col("total") / F.col("copies")).cast("long").alias("words"),
-        F.try_divide("value", "total").alias("score"),
-    ).drop("copy")
 
 
 def document_scores(spark: SparkSession, source: str) -> DataFrame:
