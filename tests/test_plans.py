@@ -55,5 +55,5 @@ def test_bucketed_ledger_is_joined_without_shuffling_it(spark, small_dir):
     start = next(i for i, line in enumerate(lines) if "SortMergeJoin" in line)
     end = next(i for i, line in enumerate(lines) if i > start and "Filter isnull(" in line)
     join_part = lines[start:end]
-    assert any("__slot_" in line and "Bucketed: true" in line for line in join_part)
+    assert any("__version_" in line and "Bucketed: true" in line for line in join_part)
     assert sum("Exchange hashpartitioning" in line for line in join_part) == 1

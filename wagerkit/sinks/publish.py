@@ -2,21 +2,19 @@
 
 Parquet tables in Spark's session catalog support neither ``CREATE OR REPLACE TABLE`` nor
 ``MERGE``, and a table cannot be overwritten while a query reads it. Staged publishing
-therefore keeps two *slots* per published name (``<name>__slot_a`` and ``<name>__slot_b``)
-and a view under the public name:
+therefore writes every version to a table of its own (``<name>__version_<run>``) behind a view
+under the public name:
 
-1. rows are written once, into the slot the view does not point at (the staging slot),
-   and counted during the write;
-2. the staging slot is checked: the rows read back must equal the rows written, plus an
+1. rows are written once, into the new version, and counted during the write;
+2. the new version is checked: the rows read back must equal the rows written, plus an
    optional expected count and caller checks;
-3. the view is pointed at the staging slot with ``CREATE OR REPLACE VIEW`` -- one catalog
-   operation, so readers see the old rows or the new rows, never a mix.
-
-The previously published slot stays intact for readers still using it until the next
-publish replaces it. A run that stops or fails before step 3 leaves the view untouched;
-its staged rows are simply replaced by the next run. Nothing is ever dropped, so storage is
-bounded by two copies and no run removes what another run wrote. One writer per name is
-assumed.
+3. the view is pointed at it with ``CREATE OR REPLACE VIEW`` -- one catalog operation, so
+   readers see the old rows or the new rows, never a mix.
+
+Published versions are never removed here, so readers of an old one are not disturbed;
+:func:`old_versions` lists those that may be dropped. A version that fails its checks is
+dropped by the run that wrote it. One left by a stopped run stays unpublished and is listed by
+:func:`leftover_staging`. One writer per name is assumed.
 """
 
 from __future__ import annotations
@@ -32,8 +30,7 @@ from wagerkit.session import quote_name, run_id
 VERSION_PROPERTY = "wagerkit.version"
 ROWS_PROPERTY = "wagerkit.rows"
 STATE_PROPERTY = "wagerkit.state"
-SLOT_TAG = "__slot_"
-SLOTS = ("a", "b")
+VERSION_TAG = "__version_"
 
 
 class PublishCheckFailed(RuntimeError):
@@ -70,7 +67,7 @@ def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
 def published_table(spark: SparkSession, name: str) -> str:
     """The table that holds the rows behind ``name``.
 
-    For a name published by :func:`staged_publish` (a view) this is its current slot; for
+    For a name published by :func:`staged_publish` (a view) this is its current version; for
     a plain table it is ``name`` itself.
     """
     version = table_properties(spark, name).get(VERSION_PROPERTY)
@@ -86,20 +83,23 @@ def published_rows(spark: SparkSession, name: str) -> int | None:
     return int(value) if value is not None else None
 
 
-def staging_slot(spark: SparkSession, target: str) -> str:
-    """The slot the next publish of ``target`` writes: the one its view does not show."""
+def _versions(spark: SparkSession, target: str, state: str) -> list[str]:
+    """Versions of ``target`` in a state, except the one its view shows."""
     db, table = _split(target)
-    active = table_properties(spark, target).get(VERSION_PROPERTY)
-    first, second = (f"{table}{SLOT_TAG}{s}" for s in SLOTS)
-    return _qualify(db, second if active == first else first)
+    current = table_properties(spark, target).get(VERSION_PROPERTY)
+    listed = spark.sql(f"SHOW TABLES{f' IN {quote_name(db)}' if db else ''} LIKE '{table}{VERSION_TAG}*'").collect()
+    names = [_qualify(db, r["tableName"]) for r in listed if r["tableName"] != current]
+    return sorted(n for n in names if table_properties(spark, n).get(STATE_PROPERTY) == state)
 
 
 def leftover_staging(spark: SparkSession, target: str) -> list[str]:
-    """Staged rows of ``target`` that a stopped or failed run never published."""
-    slot = staging_slot(spark, target)
-    if table_properties(spark, slot).get(STATE_PROPERTY) == "staged":
-        return [slot]
-    return []
+    """Versions of ``target`` that a stopped run wrote but never published."""
+    return _versions(spark, target, "staged")
+
+
+def old_versions(spark: SparkSession, target: str) -> list[str]:
+    """Earlier published versions of ``target``, for whoever decides when to drop them."""
+    return _versions(spark, target, "published")
 
 
 def overwrite_table(df: DataFrame, name: str, partition_by: Sequence[str] | None = None) -> str:
@@ -128,10 +128,28 @@ def append_rows(df: DataFrame, name: str) -> str:
         return name
     target = published_table(spark, name)
     cols = spark.table(quote_name(target)).columns
+    if target != name:  # the count recorded at publish time no longer holds
+        spark.sql(f"ALTER VIEW {quote_name(name)} UNSET TBLPROPERTIES IF EXISTS ('{ROWS_PROPERTY}')")
     df.select(*[F.col(f"`{c}`") for c in cols]).write.insertInto(target)
     return target
 
 
+def replace_partitions(df: DataFrame, name: str) -> None:
+    """Write ``df`` into partitioned table ``name``, replacing exactly the partitions it holds.
+
+    Whatever lies in those partitions' folders goes, registered in the catalog or not. The
+    session's overwrite mode is set for this write only.
+    """
+    spark, mode = df.sparkSession, "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(mode)
+    cols = spark.table(quote_name(name)).columns
+    spark.conf.set(mode, "dynamic")
+    try:
+        df.select(*[F.col(f"`{c}`") for c in cols]).write.insertInto(name, overwrite=True)
+    finally:
+        spark.conf.set(mode, before)
+
+
 def _set_state(spark: SparkSession, table: str, state: str) -> None:
     spark.sql(f"ALTER TABLE {quote_name(table)} SET TBLPROPERTIES ('{STATE_PROPERTY}' = '{state}')")
 
@@ -154,12 +172,14 @@ def staged_publish(
     ``before_swap`` is called with the staging name just before the swap (a hook for
     stopping a run at that point). ``properties`` are stored on the published view in the
     same catalog operation as the swap (for example a job's progress marker). ``columns``
-    limits what the public view shows (bookkeeping columns stay in the slot). On any
-    failure ``target`` keeps its old rows.
+    limits what the public view shows (bookkeeping columns stay behind it). On any
+    failure ``target`` keeps its old rows. A plain table under the public name is refused; see
+    :func:`put_behind_view`.
     """
     spark = df.sparkSession
     db, _ = _split(target)
-    staging = staging_slot(spark, target)
+    _require_view(spark, target)
+    staging = f"{target}{VERSION_TAG}{run_id()}"
 
     counter = Observation(f"staging_rows_{run_id()}")
     if partition_by:
@@ -173,36 +193,58 @@ def staged_publish(
     _set_state(spark, staging, "staged")
     rows = int(counter.get["rows"])
 
-    readable = spark.table(quote_name(staging)).count()
-    if readable != rows:
-        raise PublishCheckFailed(f"wrote {rows} rows but staging reads back {readable}")
-    if expected_rows is not None and rows != expected_rows:
-        raise PublishCheckFailed(f"staging holds {rows} rows, expected {expected_rows}")
-    staged = spark.table(quote_name(staging))
-    for check in checks:
-        check(staged)
+    try:
+        readable = spark.table(quote_name(staging)).count()
+        if readable != rows:
+            raise PublishCheckFailed(f"wrote {rows} rows but staging reads back {readable}")
+        if expected_rows is not None and rows != expected_rows:
+            raise PublishCheckFailed(f"staging holds {rows} rows, expected {expected_rows}")
+        for check in checks:
+            check(spark.table(quote_name(staging)))
+    except Exception:
+        spark.sql(f"DROP TABLE IF EXISTS {quote_name(staging)}")  # written by this run
+        raise
     if before_swap is not None:
         before_swap(staging)
 
-    _make_view_capable(spark, target)
-    _, slot = _split(staging)
-    props = {**(properties or {}), VERSION_PROPERTY: slot, ROWS_PROPERTY: str(rows)}
-    listed = ", ".join(f"'{_escape(k)}' = '{_escape(v)}'" for k, v in props.items())
+    _set_state(spark, staging, "published")
+    _show(spark, target, staging, {**(properties or {}), ROWS_PROPERTY: str(rows)}, columns)
+    return PublishReport(target, staging, rows)
+
+
+def _show(
+    spark: SparkSession, target: str, version: str, properties: dict[str, str], columns: Sequence[str] | None = None
+) -> None:
+    """Point the view ``target`` at ``version`` in one catalog operation."""
+    properties = {**properties, VERSION_PROPERTY: _split(version)[1]}
+    listed = ", ".join(f"'{_escape(k)}' = '{_escape(v)}'" for k, v in properties.items())
     shown = ", ".join(f"`{c}`" for c in columns) if columns else "*"
     spark.sql(
         f"CREATE OR REPLACE VIEW {quote_name(target)} "
         f"TBLPROPERTIES ({listed}) "
-        f"AS SELECT {shown} FROM {quote_name(staging)}"
+        f"AS SELECT {shown} FROM {quote_name(version)}"
     )
-    _set_state(spark, staging, "published")
-    return PublishReport(target, staging, rows)
 
 
-def _make_view_capable(spark: SparkSession, target: str) -> None:
-    """A plain table under the public name is renamed aside once, so a view can take its place."""
-    if not spark.catalog.tableExists(target):
-        return
-    if spark.catalog.getTable(target).tableType != "VIEW":
-        db, table = _split(target)
-        legacy = _qualify(db, f"{table}__before_{run_id()}")
-        spark.sql(f"ALTER TABLE {quote_name(target)} RENAME TO {quote_name(legacy)}")
+def _is_plain_table(spark: SparkSession, name: str) -> bool:
+    return spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "VIEW"
+
+
+def _require_view(spark: SparkSession, target: str) -> None:
+    if _is_plain_table(spark, target):
+        raise ValueError(f"{target} is a plain table; call put_behind_view once before publishing to it")
+
+
+def put_behind_view(spark: SparkSession, name: str) -> str:
+    """Turn plain table ``name`` into the first version behind a view of that name.
+
+    The name is missing for a moment between the two catalog operations, so this is a step of
+    its own, to be run while nobody reads the table. Returns the version's name.
+    """
+    if not _is_plain_table(spark, name):
+        raise ValueError(f"{name} is not a plain table")
+    version = f"{name}{VERSION_TAG}{run_id()}"
+    spark.sql(f"ALTER TABLE {quote_name(name)} RENAME TO {quote_name(version)}")
+    _set_state(spark, version, "published")
+    _show(spark, name, version, {})
+    return version
