@@ -17,7 +17,11 @@ def clean_name(col: Column | str) -> Column:
     return F.lower(F.trim(c))
 
 
-def format_timestamp(col: Column | str, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Render a date or timestamp as text; NULL stays NULL (never the text 'None')."""
+def format_timestamp(col: Column | str) -> Column:
+    """Render a local time as 'yyyy-MM-dd HH:mm:ss'; NULL stays NULL (never the text 'None').
+
+    A cast writes the wall-clock time as it is. ``date_format`` would first take it for a
+    time of the session's zone, where some local times do not exist.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.date_format(c, pattern)
+    return F.left(c.cast("timestamp_ntz").cast("string"), F.lit(19))

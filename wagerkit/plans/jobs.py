@@ -34,9 +34,11 @@ LOADED_THROUGH = "wagerkit.loaded_through"
 GROUP_KEYS = list(SUMMARY_KEYS)
 
 
-def _environment(spark: SparkSession, source: str, catalog=None, schema=None, source_catalog=None) -> Environment:
+def _environment(spark: SparkSession, source: str | None, catalog=None, schema=None, source_catalog=None) -> Environment:
     """Resolve the environment and create its output namespace when the catalog lacks it.
 
+    Without ``source`` the inputs' namespace comes from the job settings.
+
     A namespace the catalog already knows is used as it is. One it lacks gets a folder of
     its own under the shared folder: a session-scoped catalog forgets its tables while
     their files stay, and a fresh folder keeps those files from clashing with new tables.
@@ -50,7 +52,7 @@ def _environment(spark: SparkSession, source: str, catalog=None, schema=None, so
 
 def betting_summary_refresh(
     spark: SparkSession,
-    source: str,
+    source: str | None = None,
     as_of: dt.date | str | None = DEFAULT_AS_OF,
     run_ts: dt.datetime | None = None,
     user: str = "system",
@@ -108,16 +110,22 @@ def merge_touched_groups(
     all_legs: DataFrame,
     mark_col: str = "load_date",
     before_swap=None,
+    from_mark: bool = False,
 ) -> dict:
     """Upsert into summary ``target`` the groups touched by legs loaded after its mark.
 
     The mark (last load date included) is a property of the published target, written in
     the same swap as the rows, so a second run with no new legs changes nothing. Group keys
-    match NULL-safely, so groups with NULL keys are replaced, never duplicated.
+    match NULL-safely, so groups with NULL keys are replaced, never duplicated. With
+    ``from_mark`` the mark's own day is taken again, for sources that may still have added to
+    it after the last load; recomputing a group twice is harmless.
     """
     props = table_properties(spark, target)
     mark = props.get(LOADED_THROUGH)
-    new_legs = all_legs if mark is None else all_legs.where(F.col(mark_col) > typed_literal(mark, "date"))
+    new_legs = all_legs
+    if mark is not None:
+        day = typed_literal(mark, "date")
+        new_legs = all_legs.where(F.col(mark_col) >= day if from_mark else F.col(mark_col) > day)
     newest = new_legs.agg(F.max(mark_col).alias("m")).collect()[0]["m"]
     if newest is None:
         return {"target": target, "mark": mark, "groups": 0}
@@ -138,7 +146,7 @@ def publish_all_time_summary(spark: SparkSession, legs: DataFrame, target: str,
 
 def summary_load_mode(
     spark: SparkSession,
-    source: str,
+    source: str | None = None,
     catalog: str | None = None,
     schema: str | None = None,
     source_catalog: str | None = None,
@@ -163,13 +171,13 @@ def summary_load_mode(
         publish_all_time_summary(spark, legs, target)
     else:
         log.info("incremental load of %s", target)
-        merge_touched_groups(spark, target, legs)
+        merge_touched_groups(spark, target, legs, from_mark=True)
     return spark.table(quote_name(target)).select(*GROUP_KEYS, "bet_count", "total_stake")
 
 
 def routed_ledger_publish(
     spark: SparkSession,
-    source: str,
+    source: str | None = None,
     catalog: str | None = None,
     schema: str | None = None,
     source_catalog: str | None = None,

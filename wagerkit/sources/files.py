@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wagerkit.sources.tables import files_without_rows, read_parquet
+from wagerkit.sources.tables import files_not_read_in_full, read_parquet
 
 log = logging.getLogger(__name__)
 
@@ -23,14 +23,15 @@ def tolerant_read(
     """Read Parquet under ``folder``, skipping unreadable and/or vanished files for this read only.
 
     A declared schema is required, because schema inference could pick a damaged file.
-    With ``report`` the files that gave no row (skipped, or empty) are listed and logged;
-    that costs one pass over the file-path metadata. Returns (rows, skipped files).
+    With ``report`` the files that were not read in full (skipped, cut short at a damaged
+    place, or empty) are listed and logged; that costs one more pass over the data. Returns
+    (rows, those files).
     """
     rows = read_parquet(spark, folder, schema, ignore_corrupt=ignore_corrupt, ignore_missing=ignore_missing)
     skipped: list[str] = []
     if report:
         probe = read_parquet(spark, folder, schema, ignore_corrupt=ignore_corrupt, ignore_missing=ignore_missing)
-        skipped = [r["file_path"] for r in files_without_rows(probe).collect()]
+        skipped = [r["file_path"] for r in files_not_read_in_full(probe).collect()]
         if skipped:
-            log.warning("skipped %d file(s) that gave no rows: %s", len(skipped), skipped)
+            log.warning("%d file(s) not read in full: %s", len(skipped), skipped)
     return rows, skipped

@@ -15,8 +15,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wagerkit.session import active_session, quote_ident, quote_name
-from wagerkit.sources.tables import is_path, read_source
+from wagerkit.session import active_session, quote_name
+from wagerkit.sources.tables import read_source
 
 # Job-setting keys read from the Spark configuration.
 CATALOG_KEY = "wagerkit.catalog"
@@ -96,6 +96,4 @@ class Environment:
 
     def read_source(self, table: str) -> DataFrame:
         """Read logical input ``table`` from the shared source namespace."""
-        if is_path(self.source_catalog):
-            return read_source(self.spark, self.source_catalog, table)
-        return self.spark.table(f"{quote_ident(self.source_catalog)}.{quote_ident(table)}")
+        return read_source(self.spark, self.source_catalog, table)

@@ -7,7 +7,7 @@ namespace decides where they live, so the same job runs against files or catalog
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,12 +27,18 @@ def source_path(namespace: str, name: str) -> str:
     return f"{namespace.rstrip('/')}/{name}.parquet"
 
 
-def read_source(spark: SparkSession, namespace: str, name: str, schema: StructType | None = None) -> DataFrame:
+def read_source(
+    spark: SparkSession, namespace: str | Mapping[str, str], name: str, schema: StructType | None = None
+) -> DataFrame:
     """Read input ``name`` from a source namespace (folder of Parquet tables or catalog namespace).
 
+    Inputs that lie in different namespaces are given as a mapping from name to namespace.
+
     With ``schema`` the table must hold every declared column with the declared type
     (see :func:`wagerkit.sources.schemas.conform`).
     """
+    if isinstance(namespace, Mapping):
+        namespace = namespace[name]
     if is_path(namespace):
         df = spark.read.parquet(source_path(namespace, name))
     else:
@@ -72,13 +78,18 @@ def read_parquet(
     return reader.parquet(*paths)
 
 
-def files_without_rows(df: DataFrame) -> DataFrame:
-    """Files listed for ``df`` that gave no row: skipped as unreadable, vanished, or empty.
+def files_not_read_in_full(df: DataFrame) -> DataFrame:
+    """Files listed for ``df`` that gave no row, or fewer rows than their footer states.
 
-    One distributed pass over the input file names; the listing itself is the only
-    driver-side part and holds one entry per file.
+    The first are unreadable, vanished or empty; the others are damaged past their footer.
+    Reading no column counts rows by the footers alone, reading all columns counts those that
+    can be decoded. The listing is the only driver-side part and holds one entry per file.
     """
-    spark = df.sparkSession
-    listed = spark.createDataFrame([(p,) for p in df.inputFiles()], "file_path string")
-    seen = df.select(F.input_file_name().alias("file_path")).distinct()
-    return listed.join(seen, "file_path", "left_anti")
+    listed = df.sparkSession.createDataFrame([(p,) for p in df.inputFiles()], "file_path string")
+    path = F.input_file_name().alias("file_path")
+    stated = df.select(path).groupBy("file_path").agg(F.count("*").alias("stated"))
+    # the greatest hash is not used, but makes every column be decoded
+    whole = df.select(path, F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]).alias("row"))
+    decoded = whole.groupBy("file_path").agg(F.count("*").alias("decoded"), F.max("row").alias("greatest"))
+    complete = stated.join(decoded, "file_path").where("decoded = stated and greatest is not null")
+    return listed.join(complete, "file_path", "left_anti")
