@@ -71,7 +71,7 @@ def approx_distinct(
     df: DataFrame,
     keys: Mapping[str, Column | str] | None,
     id_col: str,
-    rsd: float = 0.05,
+    rsd: float = 0.02,
     name: str = "approx_bets",
 ) -> DataFrame:
     """HyperLogLog++ estimate of distinct non-NULL ids, overall or per group.

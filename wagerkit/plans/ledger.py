@@ -22,9 +22,10 @@ from wagerkit.functions.audit import add_audit_columns
 from wagerkit.operators.filters import filter_after_mark
 from wagerkit.operators.merge import assert_unique_keys, latest_per_key, upsert
 from wagerkit.operators.projections import leading_columns as first_columns
+from wagerkit.operators.quality import null_safe_condition
 from wagerkit.session import quote_name, run_id
 from wagerkit.sinks.catalog import bucket_spec, fresh_database, table_exists
-from wagerkit.sinks.publish import overwrite_table, published_rows, staged_publish, table_properties
+from wagerkit.sinks.publish import append_rows, overwrite_table, published_rows, staged_publish, table_properties
 from wagerkit.sources.schemas import LEDGER_SCHEMA
 from wagerkit.sources.tables import is_path, read_source, source_path
 
@@ -98,10 +99,12 @@ def stake_mismatches(ledger: DataFrame, legs: DataFrame) -> DataFrame:
     """Ledger bets whose stake differs from the sum of their distinct legs' portions.
 
     Legs are de-duplicated on all columns first (exact copies count once). A bet with no
-    legs, or only NULL portions, has ``legs_stake`` NULL and is reported too.
+    legs, or only NULL portions, has ``legs_stake`` NULL and is reported too. Legs are dealt
+    out by bet once; that serves the de-duplication, the sums and the join.
     """
     per_bet = (
         legs.where(F.col("bet_id").isNotNull())
+        .repartition("bet_id")
         .distinct()
         .groupBy(F.col("bet_id").alias("id"))
         .agg(F.sum("bet_portion").alias("legs_stake"), F.count_distinct("leg_number").alias("leg_count"))
@@ -164,15 +167,15 @@ ROWS_PER_BUCKET = 1_000_000
 def ledger_buckets(spark: SparkSession, target: str, rows: DataFrame, buckets: int | None = None) -> int:
     """Bucket count for ledger slots.
 
-    An existing ledger keeps its count, so every merge can reuse its buckets. A new one
-    gets ``buckets`` when given, else about a million rows per bucket (counted from the
-    rows, once, when the ledger is first created). A join reuses the buckets when there are
+    An existing ledger keeps its count while a bucket holds about a million rows or less, so
+    that merges can reuse its buckets, and gets more once it has outgrown them. A new one gets
+    ``buckets`` when given, else about a million rows per bucket, counted from the rows. A join reuses the buckets when there are
     at least ``spark.sql.shuffle.partitions`` of them, which holds for large ledgers; a
     small ledger gets few buckets and is simply shuffled, which is cheap at that size.
     """
     spec = bucket_spec(spark, target)
     if spec is not None and spec[1] == ["id"]:
-        return spec[0]
+        return max(spec[0], math.ceil(_row_count(spark, target) / ROWS_PER_BUCKET))
     if buckets:
         return int(buckets)
     return max(1, math.ceil(rows.count() / ROWS_PER_BUCKET))
@@ -188,10 +191,20 @@ def publish_ledger(
     """Publish ledger rows as a slot bucketed (and sorted) by ``id``.
 
     Later merges join the ledger on ``id``; with enough buckets Spark reads each bucket in
-    place and shuffles only the (much smaller) change batch.
+    place and shuffles only the (much smaller) change batch. Rows are dealt out by bucket
+    before the write, so that each bucket is one file.
     """
     n = ledger_buckets(spark, target, rows, buckets)
-    return staged_publish(rows, target, bucket_by=(n, ["id"]), **kwargs)
+    return staged_publish(rows.repartition(n, "id"), target, bucket_by=(n, ["id"]), **kwargs)
+
+
+def keep_quarantined(spark: SparkSession, rows: DataFrame, table: str) -> None:
+    """Add quarantined rows to ``table`` unless it holds them already, as it does when a
+    merge is repeated. Rows compare on every column, NULL equal to NULL."""
+    if table_exists(spark, table):
+        known = spark.table(quote_name(table))
+        rows = rows.join(known, null_safe_condition(rows, known, rows.columns), "left_anti")
+    append_rows(rows, table)
 
 
 def merge_changes(
@@ -209,8 +222,8 @@ def merge_changes(
        (replacing whatever a stopped run left there), while the same pass counts the staged
        rows and the changes without an id; a staged id occurring twice raises and leaves
        the ledger unchanged.
-    2. Changes without an id, when there are any, go to ``quarantine`` (default
-       ``<target>_quarantine``).
+    2. Changes without an id, when there are any, are added to ``quarantine`` (default
+       ``<target>_quarantine``), which keeps those of earlier merges.
     3. The ledger joined with staging is published by staged full refresh; the old version
        stays readable until the swap. A missing ledger is created.
     4. The staging table this run wrote is dropped.
@@ -225,7 +238,7 @@ def merge_changes(
     winners = winning_changes(observed).observe(staged_count, F.count(F.lit(1)).alias("rows"))
     winners.write.mode("overwrite").format("parquet").saveAsTable(staging)
     if int(seen.get["no_id"]):
-        overwrite_table(changes.where(F.col("id").isNull()), quarantine or f"{target}_quarantine")
+        keep_quarantined(spark, changes.where(F.col("id").isNull()), quarantine or f"{target}_quarantine")
     try:
         staged = spark.table(quote_name(staging))
         assert_unique_keys(staged, ["id"])
@@ -357,17 +370,22 @@ def ledger_latest_change_per_bet(spark: SparkSession, source: str) -> DataFrame:
     return latest_change_per_bet(_changes(spark, source))
 
 
-def ledger_change_validation(spark: SparkSession, source: str) -> DataFrame:
+def ledger_change_validation(
+    spark: SparkSession, source: str, valid_table: str | None = None, quarantine_table: str | None = None
+) -> DataFrame:
     """Quarantined change rows with their reason.
 
-    Both sets are written: the quarantine for review and the valid changes for the next
-    step (the merge); the quarantine table is returned.
+    Both sets are written under the names given (replacing those tables), the valid changes
+    for the next step, the merge; a name left out gets a table in a fresh database. The
+    quarantine table is returned.
     """
     valid, quarantined = split_changes(_changes(spark, source))
-    database = fresh_database(spark, "change_validation")
-    quarantine_table = f"{database}.ledger_changes_quarantine"
+    if not (valid_table and quarantine_table):
+        database = fresh_database(spark, "change_validation")
+        valid_table = valid_table or f"{database}.ledger_changes_valid"
+        quarantine_table = quarantine_table or f"{database}.ledger_changes_quarantine"
     overwrite_table(quarantined, quarantine_table)
-    overwrite_table(valid, f"{database}.ledger_changes_valid")
+    overwrite_table(valid, valid_table)
     return spark.table(quote_name(quarantine_table))
 
 

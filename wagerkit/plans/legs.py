@@ -7,7 +7,6 @@ import sys
 import unicodedata
 from collections.abc import Callable, Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType
@@ -94,20 +93,15 @@ def apply_row_function(
 ) -> DataFrame:
     """Append ``output`` computed by the caller's Python function ``fn`` of one row's inputs.
 
-    The function runs through an Arrow-batched pandas UDF: rows travel to Python in
-    columnar batches, and ``fn`` is applied element-wise inside each batch. The module that
+    The function runs through an Arrow-batched UDF: rows travel to Python in columnar
+    batches, and ``fn`` gets each row's own values (exact integers, None for NULL). The module that
     defines ``fn`` (and this library) is shipped with the UDF by value, so workers need not
     have it installed; large dependencies still belong on the executors (``--py-files``).
     """
     _ship_by_value(fn)
 
-    @F.pandas_udf(return_type)
-    def batch(*series: pd.Series) -> pd.Series:
-        if len(series) == 1:
-            return series[0].astype(object).where(series[0].notna(), None).map(fn, na_action=None)
-        return pd.Series([fn(*row) for row in zip(*series)], dtype=object)
-
-    return df.withColumn(output, batch(*[F.col(f"`{c}`") for c in inputs]))
+    function = F.udf(fn, return_type, useArrow=True)
+    return df.withColumn(output, function(*[F.col(f"`{c}`") for c in inputs]))
 
 
 def _ship_by_value(fn: Callable) -> None:
