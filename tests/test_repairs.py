@@ -73,7 +73,7 @@ def test_valid_changes_are_handed_on_by_name(spark, small_dir):
 def test_a_file_damaged_past_its_footer_is_reported(spark, tmp_path):
     folder = str(tmp_path / "legs")
     rows = spark.range(0, 60_000, 1, 3).withColumn("noise", F.xxhash64("id"))
-    rows.write.option("compression", "none").parquet(folder)
+    rows.write.option("compression", "none").option("parquet.block.size", 50_000).parquet(folder)
     files = sorted(name for name in os.listdir(folder) if name.endswith(".parquet"))
     with open(f"{folder}/{files[1]}", "r+b") as file:
         file.seek(os.path.getsize(f"{folder}/{files[1]}") // 2)
@@ -82,7 +82,7 @@ def test_a_file_damaged_past_its_footer_is_reported(spark, tmp_path):
         if name.endswith(".crc"):
             os.remove(f"{folder}/{name}")
     read, skipped = tolerant_read(spark, folder, rows.schema, ignore_corrupt=True)
-    assert len(read.collect()) < 60_000
+    assert 40_000 < len(read.collect()) < 60_000
     assert [os.path.basename(path) for path in skipped] == [files[1]]
 
 
