@@ -165,7 +165,7 @@ ROWS_PER_BUCKET = 1_000_000
 
 
 def ledger_buckets(spark: SparkSession, target: str, rows: DataFrame, buckets: int | None = None) -> int:
-    """Bucket count for ledger slots.
+    """Bucket count for versions of the ledger.
 
     An existing ledger keeps its count while a bucket holds about a million rows or less, so
     that merges can reuse its buckets, and gets more once it has outgrown them. A new one gets
@@ -188,7 +188,7 @@ def publish_ledger(
     buckets: int | None = None,
     **kwargs,
 ):
-    """Publish ledger rows as a slot bucketed (and sorted) by ``id``.
+    """Publish ledger rows as a version bucketed (and sorted) by ``id``.
 
     Later merges join the ledger on ``id``; with enough buckets Spark reads each bucket in
     place and shuffles only the (much smaller) change batch. Rows are dealt out by bucket
