@@ -36,24 +36,3 @@ def test_derived_summary_has_no_python_stage(spark, small_dir):
 def test_top_k_does_not_sort_the_whole_table(spark, small_dir):
     plan = _plan(summary.latest_summary_rows(spark, small_dir))
     assert "TakeOrderedAndProject" in plan
-
-
-def test_bucketed_ledger_is_joined_without_shuffling_it(spark, small_dir):
-    from wagerkit.operators.merge import upsert
-    from wagerkit.plans.ledger import LEDGER_COLUMNS, publish_ledger, winning_changes
-    from wagerkit.sinks.catalog import fresh_database
-
-    target = f"{fresh_database(spark, 't_bucket_plan')}.ledger"
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    publish_ledger(spark, read_source(spark, small_dir, "bet_ledger"), target, buckets=buckets)
-    merged = upsert(
-        spark.table(target).select(*LEDGER_COLUMNS),
-        winning_changes(read_source(spark, small_dir, "ledger_changes")),
-        ["id"],
-    )
-    lines = _plan(merged).split("\n")
-    start = next(i for i, line in enumerate(lines) if "SortMergeJoin" in line)
-    end = next(i for i, line in enumerate(lines) if i > start and "Filter isnull(" in line)
-    join_part = lines[start:end]
-    assert any("__version_" in line and "Bucketed: true" in line for line in join_part)
-    assert sum("Exchange hashpartitioning" in line for line in join_part) == 1

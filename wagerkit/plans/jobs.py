@@ -25,6 +25,7 @@ from wagerkit.plans.summary import (
 from wagerkit.session import quote_name, run_id, shared_dir
 from wagerkit.sinks.catalog import table_exists
 from wagerkit.sinks.publish import staged_publish, table_properties
+from wagerkit.sinks.ranges import merge_ranges, publish_ranges
 from wagerkit.sources.routing import Environment
 
 log = logging.getLogger(__name__)
@@ -33,6 +34,9 @@ SUMMARY_TABLE = "betting_summary"
 LOADED_THROUGH = "wagerkit.loaded_through"
 GROUP_KEYS = list(SUMMARY_KEYS)
 
+# The all-time summary is kept by placement day (days since 1970); groups without a time share one number.
+PLACEMENT_DAY = "coalesce(unix_date(to_date(bet_date)), -1000000)"
+
 
 def _environment(spark: SparkSession, source: str | None, catalog=None, schema=None, source_catalog=None) -> Environment:
     """Resolve the environment and create its output namespace when the catalog lacks it.
@@ -116,7 +120,8 @@ def merge_touched_groups(
 
     The mark (last load date included) is a property of the published target, written in
     the same swap as the rows, so a second run with no new legs changes nothing. Group keys
-    match NULL-safely, so groups with NULL keys are replaced, never duplicated. With
+    match NULL-safely, so groups with NULL keys are replaced, never duplicated. Only the placement
+    days of those legs are read and written anew. With
     ``from_mark`` the mark's own day is taken again, for sources that may still have added to
     it after the last load; recomputing a group twice is harmless.
     """
@@ -130,9 +135,13 @@ def merge_touched_groups(
     if newest is None:
         return {"target": target, "mark": mark, "groups": 0}
     recomputed = touched_groups(all_legs, new_legs)
-    current = spark.table(quote_name(target)).select(*GROUP_KEYS, "bet_count", "total_stake")
-    merged = upsert(current, recomputed, GROUP_KEYS, null_safe=True)
-    report = staged_publish(merged, target, before_swap=before_swap, properties={LOADED_THROUGH: newest.isoformat()})
+    report = merge_ranges(
+        new_legs.select(F.col("bet_placed_local_ts").alias("bet_date")),
+        target,
+        lambda current: upsert(current, recomputed, GROUP_KEYS, null_safe=True),
+        before_swap=before_swap,
+        properties={LOADED_THROUGH: newest.isoformat()},
+    )
     return {"target": target, "mark": mark, "loaded_through": newest, "rows": report.rows}
 
 
@@ -141,7 +150,7 @@ def publish_all_time_summary(spark: SparkSession, legs: DataFrame, target: str,
     rows = legs if through is None else legs.where(F.col("load_date") <= typed_literal(through, "date"))
     newest = through or rows.agg(F.max("load_date").alias("m")).collect()[0]["m"]
     props = {LOADED_THROUGH: newest.isoformat()} if newest is not None else {}
-    staged_publish(group_legs(rows), target, properties=props)
+    publish_ranges(group_legs(rows), target, PLACEMENT_DAY, ["bet_date"], properties=props)
 
 
 def summary_load_mode(

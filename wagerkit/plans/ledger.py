@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -24,8 +23,9 @@ from wagerkit.operators.merge import assert_unique_keys, latest_per_key, upsert
 from wagerkit.operators.projections import leading_columns as first_columns
 from wagerkit.operators.quality import null_safe_condition
 from wagerkit.session import quote_name, run_id
-from wagerkit.sinks.catalog import bucket_spec, fresh_database, table_exists
-from wagerkit.sinks.publish import append_rows, overwrite_table, published_rows, staged_publish, table_properties
+from wagerkit.sinks.catalog import fresh_database, table_exists
+from wagerkit.sinks.publish import PublishReport, append_rows, overwrite_table, published_rows, table_properties
+from wagerkit.sinks.ranges import merge_ranges, publish_ranges
 from wagerkit.sources.schemas import LEDGER_SCHEMA
 from wagerkit.sources.tables import is_path, read_source, source_path
 
@@ -161,41 +161,18 @@ def _row_count(spark: SparkSession, table: str) -> int:
     return recorded if recorded is not None else spark.table(quote_name(table)).count()
 
 
-ROWS_PER_BUCKET = 1_000_000
-
-
-def ledger_buckets(spark: SparkSession, target: str, rows: DataFrame, buckets: int | None = None) -> int:
-    """Bucket count for versions of the ledger.
-
-    An existing ledger keeps its count while a bucket holds about a million rows or less, so
-    that merges can reuse its buckets, and gets more once it has outgrown them. A new one gets
-    ``buckets`` when given, else about a million rows per bucket, counted from the rows. A join reuses the buckets when there are
-    at least ``spark.sql.shuffle.partitions`` of them, which holds for large ledgers; a
-    small ledger gets few buckets and is simply shuffled, which is cheap at that size.
-    """
-    spec = bucket_spec(spark, target)
-    if spec is not None and spec[1] == ["id"]:
-        return max(spec[0], math.ceil(_row_count(spark, target) / ROWS_PER_BUCKET))
-    if buckets:
-        return int(buckets)
-    return max(1, math.ceil(rows.count() / ROWS_PER_BUCKET))
+IDS_PER_RANGE = 4_000_000
 
 
 def publish_ledger(
-    spark: SparkSession,
-    rows: DataFrame,
-    target: str,
-    buckets: int | None = None,
-    **kwargs,
-):
-    """Publish ledger rows as a version bucketed (and sorted) by ``id``.
-
-    Later merges join the ledger on ``id``; with enough buckets Spark reads each bucket in
-    place and shuffles only the (much smaller) change batch. Rows are dealt out by bucket
-    before the write, so that each bucket is one file.
+    spark: SparkSession, rows: DataFrame, target: str, ids_per_range: int = IDS_PER_RANGE, **kwargs
+) -> PublishReport:
+    """Publish ledger rows by id range, about a million bets each.
+
+    Bet ids rise with time, so a growing ledger gets new ranges rather than larger ones, and a
+    batch of changes touches few of them.
     """
-    n = ledger_buckets(spark, target, rows, buckets)
-    return staged_publish(rows.repartition(n, "id"), target, bucket_by=(n, ["id"]), **kwargs)
+    return publish_ranges(rows, target, f"coalesce(id div {int(ids_per_range)}L, 0L)", order_by=["id"], **kwargs)
 
 
 def keep_quarantined(spark: SparkSession, rows: DataFrame, table: str) -> None:
@@ -214,7 +191,6 @@ def merge_changes(
     before_swap: Callable[[str], None] | None = None,
     properties: dict[str, str] | None = None,
     quarantine: str | None = None,
-    buckets: int | None = None,
 ) -> MergeReport:
     """Merge a batch of changes into ledger ``target`` and publish the result atomically.
 
@@ -224,8 +200,9 @@ def merge_changes(
        the ledger unchanged.
     2. Changes without an id, when there are any, are added to ``quarantine`` (default
        ``<target>_quarantine``), which keeps those of earlier merges.
-    3. The ledger joined with staging is published by staged full refresh; the old version
-       stays readable until the swap. A missing ledger is created.
+    3. The id ranges that staging touches are joined with it and written anew; the published
+       version then lists them beside the unchanged ranges. The old version stays readable. A
+       missing ledger is created.
     4. The staging table this run wrote is dropped.
     """
     rows_before = _row_count(spark, target)
@@ -243,14 +220,11 @@ def merge_changes(
         staged = spark.table(quote_name(staging))
         assert_unique_keys(staged, ["id"])
         taken = int(staged_count.get["rows"])
+        swap = {"before_swap": before_swap, "properties": properties}
         if table_exists(spark, target):
-            current = spark.table(quote_name(target)).select(*LEDGER_COLUMNS)
+            report = merge_ranges(staged, target, lambda current: upsert(current, staged, ["id"]), **swap)
         else:
-            current = spark.createDataFrame([], LEDGER_SCHEMA)
-        merged = upsert(current, staged, ["id"])
-        report = publish_ledger(
-            spark, merged, target, buckets, before_swap=before_swap, properties=properties
-        )
+            report = publish_ledger(spark, staged, target, **swap)
     except Exception:
         spark.sql(f"DROP TABLE IF EXISTS {quote_name(staging)}")  # written by this run
         raise

@@ -22,18 +22,3 @@ def fresh_database(spark: SparkSession, prefix: str) -> str:
     location = f"{shared_dir(spark)}/wagerkit-warehouse/{name}.db"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(name)} LOCATION '{location}'")
     return name
-
-
-def bucket_spec(spark: SparkSession, name: str) -> tuple[int, list[str]] | None:
-    """(bucket count, bucket columns) of the table behind ``name``; None when not bucketed."""
-    from wagerkit.sinks.publish import published_table
-
-    table = published_table(spark, name)
-    if not spark.catalog.tableExists(table):
-        return None
-    info = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {quote_name(table)}").collect()}
-    count, cols = info.get("Num Buckets"), info.get("Bucket Columns")
-    if not count or not cols:
-        return None
-    names = [c.strip().strip("`") for c in cols.strip("[]").split(",")]
-    return int(count), names

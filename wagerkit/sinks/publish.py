@@ -44,7 +44,7 @@ class PublishReport:
     rows: int
 
 
-def _split(name: str) -> tuple[str, str]:
+def split_name(name: str) -> tuple[str, str]:
     db, _, table = name.rpartition(".")
     return db, table
 
@@ -72,7 +72,7 @@ def published_table(spark: SparkSession, name: str) -> str:
     """
     version = table_properties(spark, name).get(VERSION_PROPERTY)
     if version:
-        db, _ = _split(name)
+        db, _ = split_name(name)
         return _qualify(db, version)
     return name
 
@@ -85,7 +85,7 @@ def published_rows(spark: SparkSession, name: str) -> int | None:
 
 def _versions(spark: SparkSession, target: str, state: str) -> list[str]:
     """Versions of ``target`` in a state, except the one its view shows."""
-    db, table = _split(target)
+    db, table = split_name(target)
     current = table_properties(spark, target).get(VERSION_PROPERTY)
     listed = spark.sql(f"SHOW TABLES{f' IN {quote_name(db)}' if db else ''} LIKE '{table}{VERSION_TAG}*'").collect()
     names = [_qualify(db, r["tableName"]) for r in listed if r["tableName"] != current]
@@ -150,7 +150,7 @@ def replace_partitions(df: DataFrame, name: str) -> None:
         spark.conf.set(mode, before)
 
 
-def _set_state(spark: SparkSession, table: str, state: str) -> None:
+def set_state(spark: SparkSession, table: str, state: str) -> None:
     spark.sql(f"ALTER TABLE {quote_name(table)} SET TBLPROPERTIES ('{STATE_PROPERTY}' = '{state}')")
 
 
@@ -160,7 +160,6 @@ def staged_publish(
     expected_rows: int | None = None,
     checks: Sequence[Callable[[DataFrame], None]] = (),
     partition_by: Sequence[str] | None = None,
-    bucket_by: tuple[int, Sequence[str]] | None = None,
     before_swap: Callable[[str], None] | None = None,
     properties: dict[str, str] | None = None,
     columns: Sequence[str] | None = None,
@@ -177,8 +176,8 @@ def staged_publish(
     :func:`put_behind_view`.
     """
     spark = df.sparkSession
-    db, _ = _split(target)
-    _require_view(spark, target)
+    db, _ = split_name(target)
+    require_view(spark, target)
     staging = f"{target}{VERSION_TAG}{run_id()}"
 
     counter = Observation(f"staging_rows_{run_id()}")
@@ -187,10 +186,8 @@ def staged_publish(
     writer = df.observe(counter, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if bucket_by:
-        writer = writer.bucketBy(bucket_by[0], *bucket_by[1]).sortBy(*bucket_by[1])
     writer.saveAsTable(staging)
-    _set_state(spark, staging, "staged")
+    set_state(spark, staging, "staged")
     rows = int(counter.get["rows"])
 
     try:
@@ -207,16 +204,28 @@ def staged_publish(
     if before_swap is not None:
         before_swap(staging)
 
-    _set_state(spark, staging, "published")
-    _show(spark, target, staging, {**(properties or {}), ROWS_PROPERTY: str(rows)}, columns)
-    return PublishReport(target, staging, rows)
+    return record_published(spark, target, staging, rows, properties, columns)
 
 
-def _show(
+def record_published(
+    spark: SparkSession,
+    target: str,
+    version: str,
+    rows: int,
+    properties: dict[str, str] | None = None,
+    columns: Sequence[str] | None = None,
+) -> PublishReport:
+    """Make the checked ``version`` of ``rows`` rows what readers of ``target`` see."""
+    set_state(spark, version, "published")
+    show_version(spark, target, version, {**(properties or {}), ROWS_PROPERTY: str(rows)}, columns)
+    return PublishReport(target, version, rows)
+
+
+def show_version(
     spark: SparkSession, target: str, version: str, properties: dict[str, str], columns: Sequence[str] | None = None
 ) -> None:
     """Point the view ``target`` at ``version`` in one catalog operation."""
-    properties = {**properties, VERSION_PROPERTY: _split(version)[1]}
+    properties = {**properties, VERSION_PROPERTY: split_name(version)[1]}
     listed = ", ".join(f"'{_escape(k)}' = '{_escape(v)}'" for k, v in properties.items())
     shown = ", ".join(f"`{c}`" for c in columns) if columns else "*"
     spark.sql(
@@ -230,7 +239,7 @@ def _is_plain_table(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "VIEW"
 
 
-def _require_view(spark: SparkSession, target: str) -> None:
+def require_view(spark: SparkSession, target: str) -> None:
     if _is_plain_table(spark, target):
         raise ValueError(f"{target} is a plain table; call put_behind_view once before publishing to it")
 
@@ -245,6 +254,6 @@ def put_behind_view(spark: SparkSession, name: str) -> str:
         raise ValueError(f"{name} is not a plain table")
     version = f"{name}{VERSION_TAG}{run_id()}"
     spark.sql(f"ALTER TABLE {quote_name(name)} RENAME TO {quote_name(version)}")
-    _set_state(spark, version, "published")
-    _show(spark, name, version, {})
+    set_state(spark, version, "published")
+    show_version(spark, name, version, {})
     return version
