@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from wagerkit.functions.time import typed_literal
 from wagerkit.operators.merge import upsert
+from wagerkit.plans.channels import CHANNELS, LEG_COLUMNS, bets_of_channels
 from wagerkit.plans.summary import (
     DEFAULT_AS_OF,
     SUMMARY_KEYS,
@@ -24,7 +25,7 @@ from wagerkit.plans.summary import (
 )
 from wagerkit.session import quote_name, run_id, shared_dir
 from wagerkit.sinks.catalog import table_exists
-from wagerkit.sinks.publish import staged_publish, table_properties
+from wagerkit.sinks.publish import overwrite_table, staged_publish, table_properties
 from wagerkit.sinks.ranges import merge_ranges, publish_ranges
 from wagerkit.sources.routing import Environment
 
@@ -197,3 +198,34 @@ def routed_ledger_publish(
     staged_publish(env.read_source("bet_ledger"), target)
     log.info("published %s for environment %s", target, env.label)
     return spark.table(quote_name(target))
+
+
+# Channel -> (schema, table) of its leg feed in the shared source catalog.
+FEED_TABLES = {
+    "online": ("sportsbook", "bet_legs"),
+    "retail": ("sportsbook_retail", "gameplay_legs"),
+    "canada": ("sportsbook_can", "bet_legs"),
+}
+
+
+def all_channel_bets_refresh(
+    spark: SparkSession,
+    source: str | None = None,
+    catalog: str | None = None,
+    schema: str | None = None,
+) -> DataFrame:
+    """Publish one row per bet of all channels as ``all_channel_bets``.
+
+    Each feed is read from its own schema of the source catalog. Legs without a bet id go to
+    ``all_channel_bets_quarantine`` with their channel. Returns the published table.
+    """
+    env = _environment(spark, source, catalog, schema)
+    target = env.table_name("all_channel_bets")
+    feeds = {label: env.read_feed(*FEED_TABLES[label], file_name=CHANNELS[label]) for label in CHANNELS}
+    unknown = None
+    for label, legs in feeds.items():
+        rows = legs.where(F.col("bet_id").isNull()).select(F.lit(label).alias("channel"), *LEG_COLUMNS)
+        unknown = rows if unknown is None else unknown.unionByName(rows)
+    overwrite_table(unknown, f"{target}_quarantine")
+    staged_publish(bets_of_channels(feeds), target)
+    return spark.table(quote_name(target))

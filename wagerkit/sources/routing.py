@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from wagerkit.session import active_session, quote_name
-from wagerkit.sources.tables import read_source
+from wagerkit.sources.tables import is_path, read_source
 
 # Job-setting keys read from the Spark configuration.
 CATALOG_KEY = "wagerkit.catalog"
@@ -74,15 +74,14 @@ class Environment:
     def label(self) -> str:
         return environment_label(self.catalog)
 
-    def _catalog_configured(self) -> bool:
-        return bool(self.spark.conf.get(f"spark.sql.catalog.{self.catalog}", None))
+    def _resolved(self, catalog: str, schema: str) -> str:
+        configured = catalog == "spark_catalog" or self.spark.conf.get(f"spark.sql.catalog.{catalog}", None)
+        return f"{catalog}.{schema}" if configured else f"{catalog}__{schema}"
 
     @property
     def namespace(self) -> str:
         """The output namespace as Spark resolves it (two parts, or one folded database)."""
-        if self._catalog_configured():
-            return f"{self.catalog}.{self.schema}"
-        return f"{self.catalog}__{self.schema}"
+        return self._resolved(self.catalog, self.schema)
 
     def table_name(self, table: str) -> str:
         """Qualified output name of logical table ``table``."""
@@ -97,3 +96,12 @@ class Environment:
     def read_source(self, table: str) -> DataFrame:
         """Read logical input ``table`` from the shared source namespace."""
         return read_source(self.spark, self.source_catalog, table)
+
+    def read_feed(self, schema: str, table: str, file_name: str | None = None) -> DataFrame:
+        """Read ``table`` from one schema of the source catalog.
+
+        A source folder has no schemas; there the table is ``file_name`` (default ``table``).
+        """
+        if is_path(self.source_catalog):
+            return self.read_source(file_name or table)
+        return read_source(self.spark, self._resolved(self.source_catalog, schema), table)
