@@ -35,8 +35,8 @@ SUMMARY_TABLE = "betting_summary"
 LOADED_THROUGH = "wagerkit.loaded_through"
 GROUP_KEYS = list(SUMMARY_KEYS)
 
-# The all-time summary is kept by placement day (days since 1970); groups without a time share one number.
-PLACEMENT_DAY = "coalesce(unix_date(to_date(bet_date)), -1000000)"
+# The all-time summary is kept by placement week, counted from 1970; groups without a time share one number.
+PLACEMENT_WEEK = "coalesce(unix_date(to_date(bet_date)) div 7, -1000000)"
 
 
 def _environment(spark: SparkSession, source: str | None, catalog=None, schema=None, source_catalog=None) -> Environment:
@@ -122,7 +122,7 @@ def merge_touched_groups(
     The mark (last load date included) is a property of the published target, written in
     the same swap as the rows, so a second run with no new legs changes nothing. Group keys
     match NULL-safely, so groups with NULL keys are replaced, never duplicated. Only the placement
-    days of those legs are read and written anew. With
+    weeks of those legs are read and written anew. With
     ``from_mark`` the mark's own day is taken again, for sources that may still have added to
     it after the last load; recomputing a group twice is harmless.
     """
@@ -151,7 +151,7 @@ def publish_all_time_summary(spark: SparkSession, legs: DataFrame, target: str,
     rows = legs if through is None else legs.where(F.col("load_date") <= typed_literal(through, "date"))
     newest = through or rows.agg(F.max("load_date").alias("m")).collect()[0]["m"]
     props = {LOADED_THROUGH: newest.isoformat()} if newest is not None else {}
-    publish_ranges(group_legs(rows), target, PLACEMENT_DAY, ["bet_date"], properties=props)
+    publish_ranges(group_legs(rows), target, PLACEMENT_WEEK, ["bet_date"], properties=props)
 
 
 def summary_load_mode(
