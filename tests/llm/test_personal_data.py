@@ -76,6 +76,19 @@ def test_lookalikes_are_learned_from_plain_finds(spark):
     assert got[1001] == ""
 
 
+def test_spelled_out_addresses_are_found_without_an_at_sign(spark):
+    # made-up addresses; each stands alone in its text
+    forms = [f"ann.lee{at}example{dot}com" for at in (" at ", "[at]", " (at) ") for dot in (".", " dot ", "[dot]", " (dot) ")]
+    good = [f"write to user{i}@example.com today" for i in range(300)]
+    bad = [f"token a{i}f5550{100000 + i}0c and go" for i in range(300)]
+    rows = [*enumerate(good + bad), *((1000 + i, f"write: {form}, today") for i, form in enumerate(forms))]
+    documents = spark.createDataFrame(rows, SCHEMA)
+    got = {r["doc_id"]: r["spans"] for r in personal_data.find_personal_data(documents).collect()}
+    assert [got[1000 + i] for i in range(len(forms))] == [f"email:7:{7 + len(form)}" for form in forms]
+    clean = {r["doc_id"]: r["text"] for r in personal_data.redact(documents).where("doc_id >= 1000").collect()}
+    assert set(clean.values()) == {"write: [email], today"}
+
+
 def test_redaction_keeps_everything_else(spark):
     rows = [
         (1, "a@b.com, then 🙂 10.0.0.1 and +1 (829) 555-9504!", "en", 99),

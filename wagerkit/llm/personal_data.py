@@ -39,8 +39,9 @@ MAIL_LIKE = (
 )
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _ALL_BYTES = rf"^{_BYTE}(?:\.{_BYTE}){{3}}$"
-#: What a text must hold for a pattern to be tried at all.
+#: What a text must hold for a pattern to be tried at all; every match contains a match of its hint.
 HINTS = {"email": "@", "ip": "[0-9]", "card": "[0-9]", "phone": "[+]"}
+MAIL_LIKE_HINT = r"@|[(\[]at[)\]]| at "
 _SPAN = "array<struct<start:int,end:int,value:string,before:string,after:string>>"
 
 
@@ -134,7 +135,7 @@ FEATURES = {
 def _candidates(text: Column, plain: Column) -> Column:
     """Proposed spans with their features; ``known`` marks those that a plain span covers."""
     proposed = F.concat(
-        matches(text, CARD_LIKE, "[0-9]"), matches(text, PHONE_LIKE, "[0-9]"), matches(text, MAIL_LIKE, "@|[(\\[]at[)\\]]| dot ")
+        matches(text, CARD_LIKE, "[0-9]"), matches(text, PHONE_LIKE, "[0-9]"), matches(text, MAIL_LIKE, MAIL_LIKE_HINT)
     )
 
     def described(c: Column) -> Column:
