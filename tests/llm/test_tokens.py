@@ -87,5 +87,17 @@ def test_scores_match_the_formula(spark, monkeypatch, partition_pairs):
     assert [f[1] for f in found] == [None if e[1] is None else pytest.approx(e[1], abs=1e-5) for e in expected]
 
 
+@pytest.mark.parametrize("frequent", [0, 20, 1 << 16])
+def test_rare_words_keep_their_own_counts(spark, monkeypatch, frequent):
+    monkeypatch.setattr(ngram_scores, "FREQUENT_WORDS", frequent, raising=False)
+    generator = np.random.default_rng(9)
+    texts = [" ".join(f"w{x}" for x in generator.zipf(1.2, 30) % 10**9) for _ in range(1500)]
+    texts += [" ".join(f"once{20 * i + j}" for j in range(20)) for i in range(1000)]
+    texts += [f"few{i} words{i} again few{i} words{i}" for i in range(50)]
+    documents = spark.createDataFrame(list(enumerate(texts)), SCHEMA)
+    got = {r["doc_id"]: r["score"] for r in ngram_scores.score(documents).collect()}
+    assert [got[i] for i in range(len(texts))] == pytest.approx(list(plain_scores(texts)), abs=1e-9)
+
+
 def test_no_documents_no_scores(spark):
     assert ngram_scores.score(spark.createDataFrame([], SCHEMA)).collect() == []
