@@ -1,4 +1,4 @@
-"""Audits of the ledger's change feed: status moves, and changes that arrive late."""
+"""Audits of the ledger's change feed: status moves, late changes, and what a merge changed."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from wagerkit.operators.difference import changed_rows
 from wagerkit.plans.ledger import apply_changes, utc_day
 from wagerkit.session import quote_name
 from wagerkit.sinks.catalog import fresh_database
@@ -87,3 +88,9 @@ def late_change_impact(spark: SparkSession, source: str, late_table: str | None
     late_table = late_table or f"{fresh_database(spark, 'late_changes')}.late_changes"
     overwrite_table(late_changes(changes), late_table)
     return late_impact(read_source(spark, source, "bet_ledger"), changes)
+
+
+def ledger_version_diff(spark: SparkSession, source: str) -> DataFrame:
+    """Rows that differ between the ledger before and after its changes are merged."""
+    before = read_source(spark, source, "bet_ledger")
+    return changed_rows(before, apply_changes(before, read_source(spark, source, "ledger_changes")))
