@@ -13,6 +13,7 @@ from wagerkit.session import run_id, shared_dir
 from wagerkit.sinks.catalog import fresh_database
 from wagerkit.sources.schemas import CHANGES_SCHEMA, LEGS_SCHEMA
 from wagerkit.sources.tables import read_source, source_path
+from wagerkit.streaming.alerts import regrade_alert_stream, regrade_alerts
 from wagerkit.streaming.jobs import (
     hourly_category_stream,
     hourly_result,
@@ -23,6 +24,7 @@ from wagerkit.streaming.jobs import (
     start_ledger,
     summary_result,
 )
+from wagerkit.streaming.sessions import session_stream, user_sessions
 
 
 def read_stream(spark: SparkSession, source: str, table: str, schema, files_per_batch: int | None = None) -> DataFrame:
@@ -87,3 +89,20 @@ def streaming_ledger_upsert(spark: SparkSession, source: str) -> DataFrame:
     changes = read_stream(spark, source, "ledger_changes", CHANGES_SCHEMA)
     ledger_stream(changes, target, _checkpoint(spark, "ledger")).awaitTermination()
     return spark.table(target)
+
+
+def streaming_user_sessions(spark: SparkSession, source: str) -> DataFrame:
+    """Sessions of all users, from a stream of events."""
+    target = _output(spark, "user_sessions")
+    events = read_stream(spark, source, "events", read_source(spark, source, "events").schema)
+    session_stream(events, target, _checkpoint(spark, "user_sessions")).awaitTermination()
+    return user_sessions(spark, target)
+
+
+def streaming_regrade_alerts(spark: SparkSession, source: str) -> DataFrame:
+    """Bets whose settlement was switched back, from a stream of ledger changes."""
+    target = _output(spark, "regrade_alerts")
+    ledger = read_source(spark, source, "bet_ledger")
+    changes = read_stream(spark, source, "ledger_changes", CHANGES_SCHEMA)
+    regrade_alert_stream(changes, ledger, target, _checkpoint(spark, "regrade_alerts")).awaitTermination()
+    return regrade_alerts(spark, target)
