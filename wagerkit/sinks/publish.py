@@ -13,8 +13,10 @@ under the public name:
 
 Published versions are never removed here, so readers of an old one are not disturbed;
 :func:`old_versions` lists those that may be dropped. A version that fails its checks is
-dropped by the run that wrote it. One left by a stopped run stays unpublished and is listed by
-:func:`leftover_staging`. One writer per name is assumed.
+dropped by the run that wrote it. A run notes its staging with the public name before it
+writes, so the next run drops the staging of one that was stopped. Version tables do not own
+their files: dropping one removes no data, and its folder (:func:`version_folder`) is left to
+whoever looks after the storage. One writer per name is assumed.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ from wagerkit.session import quote_name, run_id
 VERSION_PROPERTY = "wagerkit.version"
 ROWS_PROPERTY = "wagerkit.rows"
 STATE_PROPERTY = "wagerkit.state"
+STAGING_PROPERTY = "wagerkit.staging"
 VERSION_TAG = "__version_"
 
 
@@ -92,6 +95,33 @@ def _versions(spark: SparkSession, target: str, state: str) -> list[str]:
     return sorted(n for n in names if table_properties(spark, n).get(STATE_PROPERTY) == state)
 
 
+def table_folder(spark: SparkSession, target: str, suffix: str) -> str:
+    """A folder beside the tables of ``target``'s database, named after it."""
+    database, table = split_name(target)
+    database = database or spark.catalog.currentDatabase()
+    return f"{spark.catalog.getDatabase(database).locationUri.rstrip('/')}/{table}{suffix}"
+
+
+def version_folder(spark: SparkSession, version: str) -> str:
+    """Where the files of a version of a staged publish lie."""
+    target, _, run = version.rpartition(VERSION_TAG)
+    return f"{table_folder(spark, target, '__versions')}/{run}"
+
+
+def begin_staging(spark: SparkSession, target: str, staging: str) -> None:
+    """Drop what a stopped run staged for ``target``, and note ``staging`` in its place.
+
+    A target that was never published has no view to note it with; its leftovers are looked up.
+    """
+    published = table_properties(spark, target)
+    left = [published[STAGING_PROPERTY]] if STAGING_PROPERTY in published else []
+    for name in left if published else leftover_staging(spark, target):
+        if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "EXTERNAL":
+            spark.sql(f"DROP TABLE {quote_name(name)}")  # the files stay: the table does not own them
+    if published:
+        spark.sql(f"ALTER VIEW {quote_name(target)} SET TBLPROPERTIES ('{STAGING_PROPERTY}' = '{_escape(staging)}')")
+
+
 def leftover_staging(spark: SparkSession, target: str) -> list[str]:
     """Versions of ``target`` that a stopped run wrote but never published."""
     return _versions(spark, target, "staged")
@@ -176,9 +206,9 @@ def staged_publish(
     :func:`put_behind_view`.
     """
     spark = df.sparkSession
-    db, _ = split_name(target)
     require_view(spark, target)
     staging = f"{target}{VERSION_TAG}{run_id()}"
+    begin_staging(spark, target, staging)
 
     counter = Observation(f"staging_rows_{run_id()}")
     if partition_by:
@@ -186,7 +216,7 @@ def staged_publish(
     writer = df.observe(counter, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(staging)
+    writer.option("path", version_folder(spark, staging)).saveAsTable(staging)
     set_state(spark, staging, "staged")
     rows = int(counter.get["rows"])
 
