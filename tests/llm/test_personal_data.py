@@ -89,6 +89,39 @@ def test_spelled_out_addresses_are_found_without_an_at_sign(spark):
     assert set(clean.values()) == {"write: [email], today"}
 
 
+ORDINARY = """we met at cafe.com today
+Visit us at example.com for details
+Read more at wikipedia.org today
+Contact us at example.com
+email me at once, or look at example.org
+order 1712345678 was shipped
+population 1234567890 people
+part 1001 2002 3003 4004
+invoice 2023 0415 0001 7789 is due
+see page 1234567890123
+version 10.2.300.4 is out
+stop at shop.de or at home""".splitlines()
+PERSONAL = {
+    "call 415-555-2671 now": "call [phone] now",
+    "ring (415) 555-2671 now": "ring [phone] now",
+    "write: ann.lee at example.com": "write: [email]",
+    "write: ann [at] example [dot] com": "write: [email]",
+    "write: ann at example dot com": "write: [email]",
+    "card 4111 1111 1111 1111, thanks": "card [card], thanks",
+    "from ann@example.com": "from [email]",
+}
+
+
+def test_ordinary_text_is_not_redacted(spark, small_dir):
+    """Trees learn from the sample documents; the phrases above are made up and labelled by hand."""
+    phrases = [*ORDINARY, *PERSONAL]
+    known = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text")
+    documents = known.unionByName(spark.createDataFrame([(-1 - i, text) for i, text in enumerate(phrases)], SCHEMA))
+    clean = {phrases[-1 - r["doc_id"]]: r["text"] for r in personal_data.redact(documents).where("doc_id < 0").collect()}
+    assert {text: clean[text] for text in ORDINARY} == {text: text for text in ORDINARY}
+    assert {text: clean[text] for text in PERSONAL} == PERSONAL
+
+
 def test_redaction_keeps_everything_else(spark):
     rows = [
         (1, "a@b.com, then 🙂 10.0.0.1 and +1 (829) 555-9504!", "en", 99),

@@ -3,8 +3,10 @@
 Exact patterns find the plain forms. High-recall generators also propose look-alikes: phone
 numbers without a plus sign, cards with other separators, spelled-out e-mail addresses. Boosted
 trees score those from their format and surroundings. They learn from the data itself: plain
-finds are the good examples, and candidates stuck inside longer words or failing a checksum or
-range are the bad ones. A calibrated threshold picks which further spans to report.
+finds are the good examples; candidates stuck inside longer words, failing a checksum or range,
+or without anything that marks them as personal are the bad ones. A calibrated threshold picks
+which further spans to report. Ordinary text such as "met at cafe.com" or "order 1712345678" has
+no such mark and is never taken for personal data.
 
 Everything is built-in column functions; no Python runs on the executors. Repeated groups in
 the patterns are possessive, so the regular expression engine never backtracks or recurses on
@@ -120,7 +122,6 @@ FEATURES = {
     "spelled": lambda c: c["value"].rlike("[A-Za-z]"),
     "inside_word": lambda c: c["before"].rlike("[\\p{L}0-9_=\"+]$") | c["after"].rlike("^[\\p{L}0-9_\"]"),
     "separated": lambda c: c["value"].rlike("[0-9][^0-9]+[0-9]+[^0-9]+[0-9]"),
-    "bracketed": lambda c: c["value"].rlike("[(][0-9]+[)]"),
     "dotted_quad": lambda c: c["value"].rlike("^[0-9]+[.][0-9]+[.][0-9]+[.][0-9]+$"),
     "in_byte_range": lambda c: c["value"].rlike(_ALL_BYTES),
     "phone_length": lambda c: F.char_length(_digits(c["value"])).between(8, 15),
@@ -129,7 +130,20 @@ FEATURES = {
     "checksum": lambda c: F.when(F.char_length(_digits(c["value"])).between(16, 19), passes_luhn(_digits(c["value"]))).otherwise(False),
     "domain_ending": lambda c: c["value"].rlike("(?i)(?:[.]|dot[)\\]]? ?)(?:com|org|net|edu|gov|info|io|de|fr|es|uk|eu)$"),
     "named_before": lambda c: c["before"].rlike("(?i)(?:mail|contact|phone|tel|call|fax|mobile|card|visa|host|server)[^\\p{L}]*$"),
+    "supported": lambda c: _supported(c["value"], c["before"]),
 }
+NAMED = "(?i)(?:mail|contact|phone|tel|call|fax|mobile|card|visa)[^\\p{L}]*$"
+COMMON_WORDS = "(?i)^(?:us|me|him|her|them|it|more|now|here|out|online|live|and|or|is|are) at "
+
+
+def _supported(value: Column, before: Column) -> Column:
+    """Whether anything marks a candidate as personal: an at sign, a spelled-out dot, a name with
+    a dot or digit, a number's grouping or checksum, or a word such as "call" before it."""
+    named, digits = before.rlike(NAMED), _digits(value)
+    mail = value.rlike("@|[(\\[](?:at|dot)[)\\]]| dot |^[A-Za-z]*[0-9._%+-]") | (named & ~value.rlike(COMMON_WORDS))
+    card = F.when(F.char_length(digits).between(16, 19), passes_luhn(digits)).otherwise(False)
+    number = F.when(F.char_length(digits) >= 16, card).otherwise(~value.rlike("^[0-9]+$"))
+    return F.when(value.rlike("[A-Za-z]"), mail).otherwise(number | named)
 
 
 def _candidates(text: Column, plain: Column) -> Column:
@@ -166,6 +180,7 @@ def train(rows: DataFrame) -> Model | None:
         | (c["card_length"] & ~c["checksum"])
         | (c["dotted_quad"] & ~c["in_byte_range"])
         | (c["spelled"] & ~c["domain_ending"])
+        | ~c["supported"]
     )
     counts = (
         rows.select(F.explode("candidates").alias("c"))
@@ -177,12 +192,12 @@ def train(rows: DataFrame) -> Model | None:
 
 
 def _further_spans(model: Model | None) -> Column:
-    """Candidates that no plain span covers and whose score reaches the threshold."""
+    """Supported candidates that no plain span covers and whose score reaches the threshold."""
     if model is None:
         return F.array().cast("array<struct<kind:int,start:int,end:int>>")
     names = list(FEATURES)
     chosen = F.filter(
-        "candidates", lambda c: ~c["known"] & (model.column(lambda i: c[names[i]]) >= model.threshold)
+        "candidates", lambda c: ~c["known"] & c["supported"] & (model.column(lambda i: c[names[i]]) >= model.threshold)
     )
     return F.transform(chosen, lambda c: F.struct(c["kind"], c["start"], c["end"]))
 
@@ -216,12 +231,18 @@ def redact(documents: DataFrame) -> DataFrame:
 
     ``n_chars``, where present, is brought up to date; all other columns stay as they are, and
     so does a text without personal data. Overlapping spans are covered by the first one's tag.
+    Numbers that pass for cards but begin with a digit that no card issuer uses are left alone.
     """
     whole = F.struct(*[F.col(f"`{name}`") for name in documents.columns]).alias("row")
-    found = _with_candidates(documents, whole)
+    # spans are searched for once; training and replacing then read them back
+    found = staged(_with_candidates(documents, whole).drop("body"), "personal-data")
     model = train(found)
+    found = found.withColumn("body", F.coalesce("row.text", F.lit("")))
     names = F.array(*[F.lit(f"[{kind}]") for kind in KINDS])
-    spans = F.array_sort(F.transform(_all_spans(model), lambda s: F.struct(s["start"], s["end"], s["kind"])))
+    issued = F.filter(
+        _all_spans(model), lambda s: (s["kind"] != 2) | F.substr("body", s["start"] + 1, F.lit(1)).between("2", "6")
+    )
+    spans = F.array_sort(F.transform(issued, lambda s: F.struct(s["start"], s["end"], s["kind"])))
 
     def replace(done: Column, span: Column) -> Column:
         gap = F.substr(F.col("body"), done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
