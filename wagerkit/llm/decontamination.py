@@ -7,7 +7,8 @@ overlapping the next by half. An item then meets a window that holds all of it a
 much larger, and shares some minimum with it almost surely. The few candidates found that way
 are verified by exact shingle containment in the whole document.
 
-Items with up to eight shingles are too few for minima; all their shingles are looked up.
+Items with up to eight shingles are too few for minima; all their shingles are looked up. An
+item of fewer than five words is looked up as a whole among the document's runs of as many words.
 """
 
 from __future__ import annotations
@@ -39,8 +40,10 @@ _WORDS = re.compile(rb"[0-9a-z\x7f-\xff]+")
 
 
 class Partition(NamedTuple):
-    """Signature values (sorted) of the items with up to ``size`` shingles, and whose they are."""
+    """Signature values (sorted) of the items with up to ``size`` shingles of ``words`` words, and
+    whose they are."""
 
+    words: int
     size: int
     values: np.ndarray
     owners: np.ndarray
@@ -55,38 +58,39 @@ class Items(NamedTuple):
     partitions: list[Partition]
 
 
-def shingles(text: str | None) -> set[tuple[bytes, ...]]:
-    """Distinct five-word shingles of a text in lower case; a shorter text is one shingle."""
+def shingles(text: str | None, length: int = SHINGLE_WORDS) -> set[tuple[bytes, ...]]:
+    """Distinct shingles of a text in lower case; a text of fewer words is one shingle."""
     words = _WORDS.findall((text or "").encode("utf-8", "surrogatepass").lower())
-    length = min(SHINGLE_WORDS, len(words))
+    length = min(length, len(words))
     return {tuple(words[i : i + length]) for i in range(len(words) - length + 1)} if words else set()
 
 
-def _hashes(texts: Sequence[str | None]) -> Iterator[np.ndarray]:
+def _word_hashes(texts: Sequence[str | None]) -> Iterator[np.ndarray]:
     for tokens in tokens_of(texts):
-        yield shingle_hashes(tokens.hashes[tokens.classes == WORD], SHINGLE_WORDS)
+        yield tokens.hashes[tokens.classes == WORD]
 
 
 def prepare(ids: Sequence, texts: Sequence[str | None]) -> Items:
     """Signatures of the items, partitioned by size; items without words match nothing."""
-    signatures: dict[int, list[tuple[np.ndarray, int]]] = {}
-    for owner, found in enumerate(_hashes(texts)):
-        found = np.unique(found)
+    signatures: dict[tuple[int, int], list[tuple[np.ndarray, int]]] = {}
+    for owner, words in enumerate(_word_hashes(texts)):
+        length = min(SHINGLE_WORDS, words.size)
+        found = np.unique(shingle_hashes(words, SHINGLE_WORDS))
         if found.size == 0:
             continue
         if found.size <= _TINY:
-            signatures.setdefault(1, []).append((found, owner))
+            signatures.setdefault((length, 1), []).append((found, owner))
         else:
             size = 1 << int(found.size - 1).bit_length()
-            signatures.setdefault(size, []).append((np.multiply.outer(_FACTORS, found).min(axis=1), owner))
+            signatures.setdefault((length, size), []).append((np.multiply.outer(_FACTORS, found).min(axis=1), owner))
     partitions = []
-    for size, rows in sorted(signatures.items()):
+    for (length, size), rows in sorted(signatures.items()):
         values = np.concatenate([row[0] for row in rows])
         owners = np.repeat([row[1] for row in rows], [row[0].size for row in rows])
         order = np.argsort(values, kind="stable")
         seen = np.zeros(1 << _FILTER_BITS, bool)
         seen[values >> np.uint64(64 - _FILTER_BITS)] = True
-        partitions.append(Partition(size, values[order], owners[order], seen))
+        partitions.append(Partition(length, size, values[order], owners[order], seen))
     return Items(list(ids), [shingles(text) for text in texts], partitions)
 
 
@@ -97,15 +101,17 @@ def _owners(partition: Partition, values: np.ndarray) -> set[int]:
     return {int(owner) for a, b in zip(low, high) for owner in partition.owners[a:b]}
 
 
-def candidates(found: np.ndarray, items: Items) -> set[int]:
-    """Items that share a minimum with some window of a document's shingle hashes."""
+def candidates(words: np.ndarray, items: Items) -> set[int]:
+    """Items that share a shingle, or a minimum of some window of shingles, with a document's words."""
     result: set[int] = set()
-    if found.size == 0:
+    if words.size == 0:
         return result
+    found = shingle_hashes(words, SHINGLE_WORDS)
     large = [p for p in items.partitions if p.size > 1]
     for partition in items.partitions:
         if partition.size == 1:
-            result |= _owners(partition, found)
+            short = partition.words < SHINGLE_WORDS
+            result |= _owners(partition, shingle_hashes(words, partition.words) if short else found)
     step = max([1 << 12, *(2 * p.size for p in large)])  # a multiple of every window's half
     for start in range(0, found.size if large else 0, step):
         # each stretch reaches one window's half into the next, so no window is cut
@@ -120,10 +126,11 @@ def candidates(found: np.ndarray, items: Items) -> set[int]:
 
 def contained(texts: Sequence[str | None], items: Items, least: float) -> Iterator[list[tuple[int, float]]]:
     """For each text the items it contains, by position in ``items``, with the exact share."""
-    for text, found in zip(texts, _hashes(texts)):
-        owners = candidates(found, items)
-        own = shingles(text) if owners else set()
-        shares = ((owner, len(items.shingles[owner] & own) / len(items.shingles[owner])) for owner in sorted(owners))
+    for text, words in zip(texts, _word_hashes(texts)):
+        owners = candidates(words, items)
+        lengths = {owner: len(next(iter(items.shingles[owner]))) for owner in sorted(owners)}
+        own = {length: shingles(text, length) for length in set(lengths.values())}
+        shares = ((o, len(items.shingles[o] & own[n]) / len(items.shingles[o])) for o, n in lengths.items())
         yield [(owner, share) for owner, share in shares if share >= least]
 
 
