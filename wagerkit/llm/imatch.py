@@ -119,7 +119,7 @@ _KEY = ["doc_id", "text_key"]
 
 
 def _lenders(texts: DataFrame) -> DataFrame:
-    """For each text (doc_id, text_key) the one before it in descending order, the first
+    """For each text (doc_id, text_key, n_chars) the one before it in descending order, the first
     following the last: columns to_id, to_key and how many characters that one borrows.
 
     Only keys are sorted. Each task links its own rows; one row per task joins their ends.
@@ -154,12 +154,12 @@ def edit_resistance(documents: DataFrame) -> DataFrame:
     a null id comes last; rows equal in id and text share one place and are returned each. A
     single document follows itself. Other columns are ignored.
     """
-    text = F.coalesce("text", F.lit(""))
     known = lexicon(documents)
-    texts = documents.select("doc_id", text.alias("text")).select(
-        "*", F.xxhash64("text").alias("text_key"), F.char_length("text").cast("long").alias("n_chars")
-    )
-    lenders = staged(_lenders(texts.drop("text")), "lenders")
+    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    texts = texts.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    size = F.char_length("text").cast("long").alias("n_chars")
+    lenders = staged(_lenders(texts.select(*_KEY, size)), "lenders")
+    # Both joins below take exactly these columns by the same key, so texts are shuffled once.
     printed = texts.withColumn("fingerprint", fingerprint(F.col("text"), known))
     heads = (
         printed.join(lenders, _same(printed, lenders))
@@ -171,9 +171,9 @@ def edit_resistance(documents: DataFrame) -> DataFrame:
         )
         .dropDuplicates(_KEY)
     )
-    kept = F.expr("left(text, cast(n_chars - floor(n_chars / 3) as int))")
+    kept = F.expr("left(text, char_length(text) - cast(floor(char_length(text) / 3) as int))")
     edited = printed.join(heads, _same(printed, heads)).select(
-        printed["doc_id"], "n_chars", "fingerprint", "next_fingerprint", F.concat(kept, "head").alias("edited")
+        printed["doc_id"], size, "fingerprint", "next_fingerprint", F.concat(kept, "head").alias("edited")
     )
     return edited.select(
         "doc_id",
