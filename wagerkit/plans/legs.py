@@ -216,7 +216,7 @@ def late_arrival_profile(spark: SparkSession, source: str) -> DataFrame:
 
 
 def approx_distinct_bets(spark: SparkSession, source: str) -> DataFrame:
-    """Estimated distinct bets in the online legs (HyperLogLog++, 5% relative error)."""
+    """Estimated distinct bets in the online legs (HyperLogLog++, 2% relative error)."""
     return approx_distinct(_legs(spark, source), None, "bet_id")
 
 
