@@ -49,12 +49,16 @@ def _pieces(text: bytes) -> Iterator[list[bytes]]:
         start = end
 
 
-def _run(block: dict, documents: dict) -> pa.RecordBatch:
+def _run(block: dict, documents: dict) -> Iterator[pa.RecordBatch]:
     """A block as a run: one row per language, source and word, sorted by word."""
-    rows = sorted((word, *group, n, documents[group][word]) for group, counts in block.items() for word, n in counts.items())
-    word, lang, source, count, docs = zip(*rows)
-    columns = [pa.array(lang), pa.array(source), pa.array(word, pa.binary()).cast(pa.string()), pa.array(count), pa.array(docs)]
-    return pa.RecordBatch.from_arrays(columns, names=["lang", "source", "term", "count", "docs"])
+    parts = []
+    for (lang, source), counts in block.items():
+        words = pa.array(list(counts), pa.binary()).cast(pa.string())
+        seen = pa.array(list(map(documents[lang, source].__getitem__, counts)), pa.int64())
+        named = [pa.repeat(lang, len(counts)), pa.repeat(source, len(counts))]
+        total = pa.array(list(counts.values()), pa.int64())
+        parts.append(pa.table([*named, words, total, seen], names=[*_GROUP, "term", "count", "docs"]))
+    yield from pa.concat_tables(parts).sort_by("term").combine_chunks().to_batches(max_chunksize=50_000)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,11 +76,11 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             documents[lang, source].update(seen)
             entries += len(counts) - before
             if entries >= BLOCK_ENTRIES:
-                yield _run(block, documents)
+                yield from _run(block, documents)
                 block.clear(), documents.clear()
                 entries = 0
     if entries:
-        yield _run(block, documents)
+        yield from _run(block, documents)
 
 
 def term_counts(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
