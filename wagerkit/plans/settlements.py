@@ -1,4 +1,5 @@
-"""Reports and history built on the ledger and its changes: monthly revenue, every state of a bet."""
+"""Reports and history built on the ledger and its changes: monthly revenue, payouts per market,
+gaps between legs and ledger, every state of a bet."""
 
 from __future__ import annotations
 
@@ -8,6 +9,7 @@ from pyspark.sql.window import Window
 
 from wagerkit.functions.categories import keyword_category
 from wagerkit.functions.numeric import safe_ratio
+from wagerkit.functions.text import clean_name
 from wagerkit.plans.ledger import apply_changes, publish_ledger
 from wagerkit.session import quote_name
 from wagerkit.sinks.catalog import fresh_database, table_exists
@@ -61,6 +63,75 @@ def monthly_revenue_report(spark: SparkSession, source: str) -> DataFrame:
     return monthly_revenue(ledger, read_source(spark, source, "bet_legs"))
 
 
+# Payouts and gaps ------------------------------------------------------------------------
+
+
+def market_payouts(ledger: DataFrame, legs: DataFrame) -> DataFrame:
+    """What each market of each sport takes in and pays out.
+
+    A settled bet's stake and returns are shared over its legs by their portions, replayed legs
+    counting once. Bets without returns, without legs, or whose portions sum to 0 are left out.
+    """
+    settled = ledger.where("date IS NOT NULL AND returns IS NOT NULL AND status <> 'pending'")
+    own = legs.where("bet_id IS NOT NULL AND bet_portion IS NOT NULL").repartition("bet_id").distinct()
+    whole = F.sum("bet_portion").over(Window.partitionBy("bet_id"))  # a bet has few legs
+    part = F.col("bet_portion").cast("double") / F.col("whole").cast("double")
+    shared = (
+        own.withColumn("whole", whole)
+        .where("whole <> 0")
+        .join(settled.select(F.col("id").alias("bet_id"), "stake", "returns"), "bet_id")
+        .groupBy(
+            clean_name("leg_sport_name_reporting").alias("sport_name"),
+            clean_name("leg_market_name_reporting").alias("market_name"),
+        )
+        .agg(
+            F.count_distinct("bet_id").alias("bet_count"),
+            F.sum(F.col("stake").cast("double") * part).alias("total_stake"),
+            F.sum(F.col("returns").cast("double") * part).alias("total_returns"),
+        )
+    )
+    return shared.withColumn("payout_percent", safe_ratio(F.col("total_returns") * 100, "total_stake"))
+
+
+def settlement_gaps(ledger: DataFrame, legs: DataFrame) -> DataFrame:
+    """Bets with legs but no ledger row, ledger rows without legs, and bets still pending."""
+    bets = (
+        legs.where("bet_id IS NOT NULL")
+        .repartition("bet_id")
+        .distinct()
+        .groupBy("bet_id")
+        .agg(
+            F.min("bet_placed_local_ts").alias("bet_date"),
+            F.max("load_date").alias("last_load_date"),
+            F.sum("bet_portion").alias("legs_stake"),
+        )
+    )
+    both = bets.join(ledger.select("id", "status", "stake"), F.col("bet_id") == F.col("id"), "full_outer")
+    unsettled, no_legs = F.col("id").isNull(), F.col("bet_id").isNull()
+    gap = F.when(unsettled, "not_in_ledger").when(no_legs, "no_legs").when(F.col("status") == "pending", "pending")
+    return both.withColumn("gap", gap).where("gap IS NOT NULL").select(
+        F.coalesce("bet_id", "id").alias("bet_id"),
+        "gap",
+        "bet_date",
+        "last_load_date",
+        F.when(unsettled, F.col("legs_stake")).otherwise(F.col("stake")).cast("decimal(28,2)").alias("stake"),
+    )
+
+
+def _merged_ledger(spark: SparkSession, source: str) -> DataFrame:
+    return apply_changes(read_source(spark, source, "bet_ledger"), read_source(spark, source, "ledger_changes"))
+
+
+def market_payout_report(spark: SparkSession, source: str) -> DataFrame:
+    """Stake, returns and payout of settled online bets per sport and market, to set margins."""
+    return market_payouts(_merged_ledger(spark, source), read_source(spark, source, "bet_legs"))
+
+
+def settlement_gap_report(spark: SparkSession, source: str) -> DataFrame:
+    """Online bets that the ledger lacks or has as pending, and ledger bets without legs."""
+    return settlement_gaps(_merged_ledger(spark, source), read_source(spark, source, "bet_legs"))
+
+
 # History ---------------------------------------------------------------------------------
 
 
