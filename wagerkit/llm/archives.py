@@ -8,10 +8,12 @@ with one range read.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import uuid
 import zlib
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyarrow import fs
@@ -38,15 +40,17 @@ def _open(path: str) -> tuple[fs.FileSystem, str]:
 
 
 def _header_value(text: str | None) -> str:
-    """A text that fits on one header line."""
-    return "".join(c if c.isprintable() and c != "%" else "".join(f"%{b:02X}" for b in c.encode("utf-8", "surrogatepass")) for c in text or "")
+    """A text that fits on one header line: line breaks and other control characters become
+    percent codes, all else stays."""
+    return "".join(c if c.isprintable() else "".join(f"%{b:02X}" for b in c.encode("utf-8", "surrogatepass")) for c in text or "")
 
 
 def warc_record(record_id: str, uri: str | None, payload: bytes, digest: str, refers_to: str | None) -> bytes:
-    """One WARC/1.1 record: a response with its payload, or a revisit with the HTTP head only."""
+    """One WARC/1.1 record, dated now: a response with its payload, or a revisit with the HTTP head only."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
     block = http.encode() + (payload if refers_to is None else b"")
     head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <{record_id}>"]
+    head += [f"WARC-Date: {datetime.now(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"]
     head += [f"WARC-Target-URI: {_header_value(uri)}", f"WARC-Payload-Digest: sha256:{digest}"]
     if refers_to is not None:
         head += [f"WARC-Refers-To: <{refers_to}>", "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"]
@@ -54,26 +58,66 @@ def warc_record(record_id: str, uri: str | None, payload: bytes, digest: str, re
     return "\r\n".join(head).encode() + block + b"\r\n\r\n"
 
 
+def _fields(head: bytes) -> dict[str, str]:
+    """Header fields after the first line, by name in lower case; a line that begins with white
+    space continues the one before it."""
+    fields, name = {}, ""
+    for line in head.decode("utf-8", "replace").split("\r\n")[1:]:
+        if line[:1] in (" ", "\t") and name:
+            fields[name] = f"{fields[name]} {line.strip()}".strip()
+        else:
+            name, _, value = line.partition(":")
+            name = name.strip().lower()
+            fields[name] = value.strip()
+    return fields
+
+
+def _fits(payload: bytes, digest: str) -> bool:
+    """Whether a payload has the stated digest, in hex or base 32. Unknown kinds count as fitting."""
+    kind, _, value = digest.partition(":")
+    kind = kind.lower().replace("-", "")
+    if kind not in ("md5", "sha1", "sha256", "sha512"):
+        return True
+    own = hashlib.new(kind, payload)
+    return value.lower() == own.hexdigest() or value.upper().rstrip("=") == base64.b32encode(own.digest()).decode().rstrip("=")
+
+
 def parse_record(data: bytes) -> dict:
-    """Headers of a WARC record and, for a response, its checked payload.
+    """What a WARC record of any type says, with its checked payload.
 
-    Raises ValueError if a response's payload does not match the digest in its header.
+    The payload is the body of an HTTP message and otherwise the whole block; a revisit has
+    none, and its size is what the HTTP head says, if anything. ``payload_digest`` is the
+    SHA-256 in hex; a revisit known by another digest keeps that one, as ``kind:value``. Fields
+    that the record lacks are None. Raises ValueError if the record ends early or its payload
+    does not match the digest in its header.
     """
     head, _, rest = data.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode("utf-8").split("\r\n")[1:])
-    http, _, payload = rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    size = int(next(line for line in http.split(b"\r\n") if line.lower().startswith(b"content-length:")).split(b":")[1])
-    digest = fields["WARC-Payload-Digest"].removeprefix("sha256:")
-    if fields["WARC-Type"] == "response" and (len(payload) != size or hashlib.sha256(payload).hexdigest() != digest):
-        raise ValueError(f"damaged payload of {fields['WARC-Record-ID']}")
+    fields = _fields(head)
+    name, kind = fields.get("warc-record-id", ""), fields["warc-type"].lower()
+    size = int(fields["content-length"])
+    if len(rest) < size:
+        raise ValueError(f"damaged record {name}: it ends early")
+    payload, http = rest[:size], {}
+    if fields.get("content-type", "").lower().startswith("application/http"):
+        head, _, payload = payload.partition(b"\r\n\r\n")
+        http = _fields(head)
+    stated = fields.get("warc-payload-digest", "")
+    if kind == "revisit":
+        length = http.get("content-length", "")
+        size, payload = int(length) if length.isdecimal() else None, None
+        digest = stated.removeprefix("sha256:") or None
+    elif not _fits(payload, stated):
+        raise ValueError(f"damaged payload of {name}")
+    else:
+        size, digest = len(payload), hashlib.sha256(payload).hexdigest()
     return {
-        "record_id": fields["WARC-Record-ID"].strip("<>"),
-        "target_uri": fields["WARC-Target-URI"],
-        "record_type": fields["WARC-Type"],
-        "refers_to": fields["WARC-Refers-To"].strip("<>") if "WARC-Refers-To" in fields else None,
+        "record_id": name.strip("<>"),
+        "target_uri": fields["warc-target-uri"].strip("<>") if "warc-target-uri" in fields else None,
+        "record_type": kind,
+        "refers_to": fields["warc-refers-to"].strip("<>") if "warc-refers-to" in fields else None,
         "payload_bytes": size,
         "payload_digest": digest,
-        "payload": payload if fields["WARC-Type"] == "response" else None,
+        "payload": payload,
     }
 
 
@@ -131,9 +175,10 @@ def write_packages(records: DataFrame, folder: str) -> DataFrame:
 
 
 def read_packages(packages: DataFrame, payloads: bool = False) -> DataFrame:
-    """All records of the ZIP packages in column ``path``, one row each, read by range.
+    """All indexed records of the ZIP packages in column ``path``, one row each, read by range.
 
-    With ``payloads`` the response payloads come along as a binary column.
+    With ``payloads`` the payloads come along as a binary column. A package named twice is read
+    twice; no packages, or packages without archives, give no rows.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,7 +197,8 @@ def read_packages(packages: DataFrame, payloads: bool = False) -> DataFrame:
                 data = memoryview(file.read(sum(row["lengths"])))
             found, at = [], 0
             for length in row["lengths"]:
-                record = parse_record(zlib.decompress(data[at : at + length], 31))
+                packed = data[at : at + length]
+                record = parse_record(zlib.decompress(packed, 31) if packed[:2] == b"\x1f\x8b" else bytes(packed))
                 found.append(record if payloads else {k: v for k, v in record.items() if k != "payload"})
                 at += length
             yield pa.RecordBatch.from_pylist(found, schema=shape)
@@ -167,6 +213,7 @@ def read_packages(packages: DataFrame, payloads: bool = False) -> DataFrame:
 def archived_pages(spark: SparkSession, source: str) -> DataFrame:
     """Archive every page and read the archives back: page_id, payload size and digest, record
     type, and for a revisit the page that holds the payload. A null page has an empty payload.
+    Every row is archived, repeated ones too, and no pages give no rows.
     """
     pages = read_source(spark, source, "pages").select(
         F.col("page_id").alias("id"),

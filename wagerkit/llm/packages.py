@@ -8,6 +8,7 @@ into absolute byte ranges. It works on any random-access file object.
 
 from __future__ import annotations
 
+import gzip
 import json
 import struct
 import zipfile
@@ -20,6 +21,8 @@ _ENTRY, _LOCAL = b"PK\x01\x02", b"PK\x03\x04"
 _FULL32, _FULL16 = 0xFFFFFFFF, 0xFFFF
 _STORED, _DEFLATED = 0, 8
 ARCHIVE, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
+#: Endings of archive members and of index members.
+ARCHIVES, INDEXES = (".warc.gz", ".warc"), (".cdxj", ".cdx", ".cdxj.gz", ".cdx.gz")
 
 
 class Member(NamedTuple):
@@ -99,27 +102,59 @@ def content_start(file: BinaryIO, member: Member) -> int:
     return member.header + 30 + sum(struct.unpack_from("<HH", header, 26))
 
 
+def _content(file: BinaryIO, member: Member) -> bytes:
+    """A whole member, unpacked from the ZIP package and, if it is a gzip file, from that too."""
+    data = _read(file, content_start(file, member), member.packed)
+    if member.method == _DEFLATED:
+        data = zlib.decompress(data, -15)
+    elif member.method != _STORED:
+        raise ValueError(f"{member.name} is packed by an unknown method")
+    return gzip.decompress(data) if member.name.endswith(".gz") else data
+
+
+def _index_entries(index: bytes) -> Iterator[tuple[str, int, int]]:
+    """File name, offset and length of each record that an index lists.
+
+    A line ends with a JSON object, or holds plain columns that the index's first line names by
+    letters: ``g`` is the file, ``V`` the offset and ``S`` the length.
+    """
+    columns = None
+    for line in index.splitlines():
+        if line.startswith(b" CDX "):
+            columns = line.decode().split()[1:]
+        elif columns:
+            entry = dict(zip(columns, line.decode("utf-8", "replace").split(" ")))
+            yield entry["g"], int(entry["V"]), int(entry["S"])
+        elif line.strip() and not line.startswith(b"!"):
+            entry = json.loads(line[line.find(b" {") + 1 :])
+            yield entry["filename"], int(entry["offset"]), int(entry["length"])
+
+
 def record_places(file: BinaryIO) -> Iterator[Place]:
-    """Byte ranges of all indexed records in a package.
+    """Byte ranges of all indexed records in a package, each once.
 
-    Archive members are ``archive/*.warc.gz`` and must be stored; index members are
-    ``indexes/*.cdxj``, stored or deflated, with a JSON object per line that gives
-    ``filename``, ``offset`` and ``length``.
+    Archive members lie in ``archive/`` and must be stored; index members lie in ``indexes/``
+    and may be compressed. Archives without any index are an error, as is an index that names
+    an archive that the package lacks; a package without archives has no records.
     """
     members = directory(file)
     archives = {}
     for member in members:
-        if member.name.startswith("archive/") and member.name.endswith(".warc.gz"):
+        if member.name.startswith("archive/") and member.name.endswith(ARCHIVES):
             if member.method != _STORED:
                 raise ValueError(f"{member.name} is compressed again and cannot be read by range")
             archives[member.name.removeprefix("archive/")] = content_start(file, member)
-    for member in members:
-        if not (member.name.startswith("indexes/") and member.name.endswith(".cdxj")):
-            continue
-        data = _read(file, content_start(file, member), member.packed)
-        for line in (zlib.decompress(data, -15) if member.method == _DEFLATED else data).splitlines():
-            entry = json.loads(line[line.index(b"{") :])
-            yield Place(archives[entry["filename"]] + int(entry["offset"]), int(entry["length"]))
+    indexes = [m for m in members if m.name.startswith("indexes/") and m.name.endswith(INDEXES)]
+    if archives and not indexes:
+        raise ValueError("the package has archives but no index of their records")
+    places = set()
+    for member in indexes:
+        for name, offset, length in _index_entries(_content(file, member)):
+            start = archives.get(name.removeprefix("archive/"))
+            if start is None:
+                raise ValueError(f"{member.name} names {name}, which the package lacks")
+            places.add(Place(start + offset, length))
+    yield from places
 
 
 def stretches(places: Iterable[Place], most: int) -> Iterator[list[Place]]:
