@@ -19,11 +19,16 @@ def map_batches(
     modules refer to each other, so those of earlier tasks stay in memory until the garbage
     collector runs; large arrays do not make it run. Hence each task starts with a collection
     and ends by handing unused memory back.
+
+    Columns may have any names: those that Spark would read as a path into a struct travel under
+    others and have their own again in the batches that the function sees.
     """
+    names = rows.columns
+    plain = [f"\u241f{at}" if "." in name or "`" in name else name for at, name in enumerate(names)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gc.collect()
-        yield from function(batches)
+        yield from function(batches if plain == names else (batch.rename_columns(names) for batch in batches))
         pa.default_memory_pool().release_unused()
 
-    return rows.mapInArrow(run, schema)
+    return (rows if plain == names else rows.toDF(*plain)).mapInArrow(run, schema)
