@@ -3,7 +3,8 @@
 import numpy as np
 import pytest
 
-from wagerkit.llm.nearest import Index, nearest_neighbours, scan
+from wagerkit.llm import nearest
+from wagerkit.llm.nearest import Index, nearest_neighbours, scan, tightening_scan
 
 SCHEMA = "vec_id long, embedding array<float>"
 EVERY_FIFTH = "vec_id % 5 = 0"
@@ -73,3 +74,34 @@ def test_index_probes_fewer_lists_for_clustered_vectors():
     points = clusters[generator.integers(0, 40, 4000)] + generator.normal(size=(4000, 32)) * 0.3
     index = Index(points, float(np.linalg.norm(points, axis=1).max()), 4000)
     assert index.probed < len(index.centroids) / 3
+
+
+def test_longer_lists_leave_hardly_more_candidates():
+    generator = np.random.default_rng(6)
+    queries, points = generator.normal(size=(50, 64)), generator.normal(size=(40_000, 64))
+    sample = ((queries[:, None] - points[:500]) ** 2).sum(axis=2)
+    bounds = np.partition(sample, 20, axis=1)[:, 20]
+    left = {}
+    for size in (4000, 40_000):
+        query, point = tightening_scan(queries, points[:size], bounds, 21)
+        left[size] = len(query) / len(queries)
+        distances = (queries * queries).sum(axis=1)[:, None] + (points[:size] ** 2).sum(axis=1) - 2 * queries @ points[:size].T
+        nearest_points = np.argsort(distances, axis=1)[:, :21]
+        kept = set(zip(query.tolist(), point.tolist()))
+        assert np.mean([(q, p) in kept for q, row in enumerate(nearest_points.tolist()) for p in row]) >= 0.97
+    assert left[40_000] < 2 * left[4000]
+
+
+@pytest.mark.parametrize("width", [64, 768])
+def test_recall_when_the_index_is_fitted_on_a_small_part(spark, monkeypatch, width):
+    monkeypatch.setattr(nearest, "TRAINING_ROWS", 600)
+    generator = np.random.default_rng(7)
+    centres = 2 * generator.normal(size=(30, width))
+    points = (generator.normal(size=(6000, width)) + centres[generator.integers(0, 30, 6000)]).astype(np.float32)
+    frame = spark.createDataFrame(list(enumerate(points.tolist())), SCHEMA).repartition(4)
+    got = answers(nearest_neighbours(frame, "vec_id % 20 = 0"))
+    exact = np.float64(points[::20]) @ np.float64(points).T
+    exact[np.arange(300), np.arange(0, 6000, 20)] = -np.inf
+    best = np.argsort(-exact, axis=1)[:, :20]
+    assert len(got) == 300
+    assert np.mean([len({r["vec_id"] for r in got[20 * q]} & set(best[q].tolist())) / 20 for q in range(300)]) >= 0.9

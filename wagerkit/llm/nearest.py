@@ -5,7 +5,9 @@ product is the smallest distance, and are turned by a random rotation, so that a
 components tell about the whole. Lists around centroids fitted on a sample divide the space.
 Each query probes its nearest lists; within a list, distances are summed over blocks of
 columns, and after each block a test drops the candidates whose partial distance already says
-that they will not make the result. Survivors are measured exactly on the original vectors.
+that they will not make the result. The sample gives the first limit for that test, and the
+neighbours found so far tighten it, so a longer list leaves hardly more candidates. Survivors
+are measured exactly on the original vectors.
 
 Equal vectors are searched once, as a class with its smallest ids, so copies cost nothing. A
 list is cut into bounded blocks of candidates and of queries, which meet in one task each.
@@ -32,6 +34,8 @@ MOST_LISTS = 4096
 #: Lists are probed until this share of true neighbours is covered on the training sample.
 COVERED = 0.97
 BLOCK_CANDIDATES, BLOCK_QUERIES = 4096, 512
+#: Candidates scanned between two updates of the queries' bounds.
+SCANNED = 512
 #: Width of a column block, and how many standard deviations a partial distance may mislead.
 COLUMNS, CAUTION = 16, 2.1
 _SEED = 5
@@ -118,6 +122,31 @@ def scan(queries: np.ndarray, points: np.ndarray, bounds: np.ndarray) -> tuple[n
     return query, left[point]
 
 
+def tightening_scan(
+    queries: np.ndarray, points: np.ndarray, bounds: np.ndarray, wanted: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (query, point) that hold each query's ``wanted`` nearest points within its bound.
+
+    Points come in stretches. Once a query has enough neighbours, the farthest of its nearest
+    ones is its new bound for the stretches that follow.
+    """
+    best, found = np.full((len(queries), wanted), np.inf), []
+    for start in range(0, len(points), SCANNED):
+        query, point = scan(queries, points[start : start + SCANNED], bounds)
+        point = point + start
+        found.append((query, point))
+        distances = ((queries[query] - points[point]) ** 2).sum(axis=1)
+        order = np.lexsort((distances, query))
+        place = np.arange(order.size) - np.searchsorted(query[order], query[order])
+        order, place = order[place < wanted], place[place < wanted]
+        near = np.full_like(best, np.inf)
+        near[query[order], place] = distances[order]
+        best = np.sort(np.hstack([best, near]), axis=1)[:, :wanted]
+        bounds = np.minimum(bounds, best[:, -1])
+    query, point = (np.concatenate(column) for column in zip(*found))
+    return query, point
+
+
 def usable(vector: Column) -> Column:
     """True for vectors without null or non-finite components that are not all zero."""
     bad = F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
@@ -182,7 +211,8 @@ def _search(index: Index, queries: DataFrame, candidates: DataFrame) -> DataFram
         names, found = given["class"].to_numpy(), []
         turned = index.turn(vectors)
         for rows in _blocks(np.arange(len(asked)), BLOCK_QUERIES):
-            query, point = scan(index.turn(wanted[rows], query=True), turned, asked["bound"].to_numpy()[rows])
+            turned_queries, bounds = index.turn(wanted[rows], query=True), asked["bound"].to_numpy()[rows]
+            query, point = tightening_scan(turned_queries, turned, bounds, index.wanted + 1)
             query = rows[query]
             score = np.concatenate(
                 [(wanted[query[at]] * vectors[point[at]]).sum(axis=1) for at in _blocks(np.arange(len(query)), 1 << 15)]
