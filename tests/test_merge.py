@@ -199,6 +199,44 @@ def test_replay_by_day_resumes_at_the_first_unprocessed_day(spark):
     assert _norm(map(tuple, spark.table(target).collect())) == _norm(map(tuple, apply_changes(ldf, cdf).collect()))
 
 
+def test_a_replayed_day_writes_its_changes_and_not_the_ledger(spark):
+    from wagerkit.plans.ledger import PROGRESS_PROPERTY, merge_changes, publish_ledger, replay_by_day
+    from wagerkit.sinks.catalog import fresh_database
+    from wagerkit.sinks.publish import old_versions, table_properties
+
+    def change(cid, bet, status, day):
+        return (cid, bet, dt.date(2024, 6, 9), status, Decimal("10.00"), None, dt.datetime(2024, 6, day, 5, tzinfo=dt.timezone.utc))
+
+    ledger = spark.createDataFrame([_ledger_row(i, "won", "20.00") for i in (*range(500), 7)], LEDGER_SCHEMA)
+    days = [change(1, 7, "lost", 10), change(2, 900, "won", 10), change(3, 7, "void", 11), change(4, 900, "lost", 12)]
+    changes = spark.createDataFrame(days, CHANGES_SCHEMA)
+    target = f"{fresh_database(spark, 't_replay_cost')}.ledger"
+    publish_ledger(spark, ledger, target)
+
+    class Stopped(Exception):
+        pass
+
+    def stop(day):
+        if day.day == 11:
+            raise Stopped
+
+    with pytest.raises(Stopped):
+        replay_by_day(spark, target, changes, stop_after=stop)
+    # each merged day is shown at once, from the ledger as it was and the three changes written
+    through_11 = apply_changes(ledger, changes.where("change_id < 4"))
+    assert _norm(map(tuple, spark.table(target).collect())) == _norm(map(tuple, through_11.collect()))
+    assert table_properties(spark, target)[PROGRESS_PROPERTY] == "2024-06-11"
+    names = [r["tableName"] for r in spark.sql(f"SHOW TABLES IN {target.split('.')[0]} LIKE '*__version_*'").collect()]
+    assert sorted(spark.table(f"{target.split('.')[0]}.{n}").count() for n in names) == [3, 501]
+    assert old_versions(spark, target) == []  # the view still reads both
+
+    assert replay_by_day(spark, target, changes) == [dt.date(2024, 6, 12)]
+    everything = _norm(map(tuple, apply_changes(ledger, changes).collect()))
+    assert _norm(map(tuple, spark.table(target).collect())) == everything
+    merge_changes(spark, target, changes)
+    assert _norm(map(tuple, spark.table(target).collect())) == everything
+
+
 def test_incremental_merge_creates_a_missing_ledger_from_every_change(spark):
     from wagerkit.plans.ledger import incremental_merge
     from wagerkit.sinks.catalog import fresh_database
