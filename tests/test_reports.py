@@ -5,16 +5,18 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 from decimal import Decimal
+from itertools import product
 
 import pytest
 
 from tests.legs_small import AS_OF, legs_small
-from wagerkit.plans import channels, exploration, insights, jobs, legs, settlements
+from wagerkit.plans import channels, exploration, insights, jobs, legs, profiles, settlements
 from wagerkit.session import run_id, shared_dir
 from wagerkit.sinks.catalog import fresh_database
 from wagerkit.sinks.publish import overwrite_table
-from wagerkit.sources.schemas import CHANGES_SCHEMA, LEDGER_SCHEMA
+from wagerkit.sources.schemas import CHANGES_SCHEMA, LEDGER_SCHEMA, LEGS_SCHEMA
 
 STAMP = dt.datetime(2024, 4, 2, tzinfo=dt.timezone.utc)
 
@@ -137,3 +139,22 @@ def test_history_is_the_same_in_any_order_and_when_repeated(spark):
         results.append(_rows(spark.table(target)))
     assert results[0] == results[1]
     assert {r[:3] for r in results[0]} == {(5, 1, None), (5, 2, 1), (5, 3, 2), (5, 4, 3), (8, 1, 5)}
+
+
+def test_only_totals_per_mix_of_names_go_through_the_subsets(spark):
+    # Legs made up for the test: bets that repeat names, legs without a bet or a name.
+    names = [("a", "x", "m"), ("a", "y", "m"), ("b", "x", None), ("A ", "x", "m"), (None, "x", "n")]
+    rows = [
+        (None if i % 7 == 0 else i % 5, 1, None, *names[(i * i + i // 5) % 5], Decimal(i), dt.date(2024, 5, 1)) for i in range(40)
+    ]
+    found = profiles.subtotals(spark.createDataFrame(rows, LEGS_SCHEMA))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not any("bet_id" in line for line in plan.splitlines() if "Expand" in line)
+    expected = Counter()
+    cleaned = [(r[0], tuple(n and n.strip(" ").lower() for n in r[3:6])) for r in rows]
+    for subset in product((True, False), repeat=3):
+        groups = {}
+        for bet, mix in cleaned:
+            groups.setdefault(tuple(n if kept else None for n, kept in zip(mix, subset, strict=True)), []).append(bet)
+        expected.update((*subset, *key, len(bets), len(set(bets) - {None})) for key, bets in groups.items())
+    assert Counter(tuple(r)[:8] for r in found.collect()) == expected

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
+from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wagerkit.functions.text import clean_name
+from wagerkit.operators.dealing import deal_out
 from wagerkit.session import quote_name
 from wagerkit.sinks.catalog import fresh_database
 from wagerkit.sinks.publish import replace_partitions
@@ -26,25 +29,59 @@ def subtotals(legs: DataFrame) -> DataFrame:
     """Legs, distinct bets and stake for every subset of sport, competition and market.
 
     ``by_<name>`` tells whether a name is part of a row's subset, so a subtotal differs from
-    legs that lack the name. Legs are added up per bet and names first, which leaves the eight
-    subsets fewer rows to go through.
+    legs that lack the name. A bet counts once per subset and names: one of its legs with those
+    names is marked to stand for it. Marks, legs and stakes are then added up per mix of all
+    three names, and only these totals go through the eight subsets.
     """
     names = [f"{name}_name" for name in NAMES]
-    per_bet = legs.groupBy(*[clean_name(column).alias(f"{name}_name") for name, column in NAMES.items()], "bet_id").agg(
-        F.count(F.lit(1)).alias("legs"), F.sum("bet_portion").alias("stake")
+    cleaned = legs.select("bet_id", "bet_portion", *[clean_name(column).alias(f"{name}_name") for name, column in NAMES.items()])
+    marked = deal_out(cleaned.where("bet_id IS NOT NULL"), "bet_id")
+    for order in _ORDERS:
+        marked = _mark_first_legs(marked, [names[i] for i in order])
+    without_bet = cleaned.where("bet_id IS NULL")
+    marks = [_mark(some) for some in _subsets(names)]
+    mixes = marked.unionByName(without_bet, allowMissingColumns=True).groupBy(*names).agg(
+        F.count(F.lit(1)).alias("legs"), F.sum("bet_portion").alias("stake"), *[F.count_if(mark).alias(mark) for mark in marks]
     )
+    bets = F.lit(0)
+    for some, mark in zip(_subsets(names), marks, strict=True):
+        shown = sum(1 << (len(names) - 1 - i) for i, name in enumerate(names) if name not in some)
+        bets = F.when(F.grouping_id() == shown, F.sum(mark)).otherwise(bets)
     return (
-        per_bet.cube(*names)
+        mixes.cube(*names)
         .agg(
             *[(F.grouping(name) == 0).alias(f"by_{name.removesuffix('_name')}") for name in names],
             F.sum("legs").alias("leg_count"),
-            F.count_distinct("bet_id").alias("bet_count"),
+            bets.alias("bet_count"),
             F.sum("stake").cast("decimal(28,2)").alias("total_stake"),
         )
         .select(*[f"by_{name}" for name in NAMES], *names, "leg_count", "bet_count", "total_stake")
     )
 
 
+#: Sorted in these orders of the three names, each subset of them comes first in one.
+_ORDERS = ((0, 1, 2), (1, 2, 0), (2, 0, 1))
+
+
+def _subsets(names: list[str]) -> list[tuple[str, ...]]:
+    return [some for n in range(len(names) + 1) for some in combinations(names, n)]
+
+
+def _mark(some: Iterable[str]) -> str:
+    return "_".join(["first_of", *sorted(some)])
+
+
+def _mark_first_legs(legs: DataFrame, order: list[str]) -> DataFrame:
+    """Mark a bet's first leg for each value of the first name in ``order``, the first two, and so on."""
+    in_bet = Window.partitionBy("bet_id").orderBy(*order)
+    starts = F.row_number().over(in_bet) == 1
+    marks = {_mark([]): starts}
+    for n, name in enumerate(order, 1):
+        starts = starts | ~F.col(name).eqNullSafe(F.lag(name).over(in_bet))
+        marks[_mark(order[:n])] = starts
+    return legs.withColumns({mark: first for mark, first in marks.items() if mark not in legs.columns})
+
+
 def stake_subtotals(spark: SparkSession, source: str) -> DataFrame:
     """Bets and stake of online legs for every mix of sport, competition and market."""
     return subtotals(read_source(spark, source, "bet_legs"))
