@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.legs_small import legs_small
+from wagerkit.operators import quality
+from wagerkit.operators.dealing import deal_out
 from wagerkit.operators.quality import duplicate_report, null_profile, null_ranking, value_range
 from wagerkit.plans.legs import summary_source_sql
 
@@ -41,6 +45,14 @@ def test_duplicate_report_counts_copies(spark):
     assert (report.total_rows, report.distinct_rows, report.duplicate_rows, report.rows_with_copies) == (6, 3, 3, 2)
 
 
+def test_duplicates_of_a_larger_table_are_counted_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(quality, "deal_out", partial(deal_out, rows_per_task=50))
+    rows = spark.range(2000).select((F.col("id") % 1500).alias("id"), F.lit(None).cast("string").alias("v"))
+    found = duplicate_report({"t": rows})
+    assert "hashpartitioning(id" in (plan := found._jdf.queryExecution().executedPlan().toString()) and ", 40)" in plan
+    assert tuple(found.first()) == ("t", 2000, 1500, 500, 500)
+
+
 def test_sql_table_name_is_an_identifier_not_text(spark):
     legs_small(spark).createOrReplaceTempView("legs_small_view")
     spark.sql("CREATE OR REPLACE TEMPORARY VIEW `legs odd-name` AS SELECT * FROM legs_small_view")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagerkit.functions.numeric import percent_of_total
+from wagerkit.operators.dealing import deal_out
 
 
 class ValidationFailed(RuntimeError):
@@ -163,13 +164,13 @@ def value_range(df: DataFrame, col: str, low: str = "min_date", high: str = "max
 def duplicate_report(frames: Mapping[str, DataFrame]) -> DataFrame:
     """Per table: total rows, distinct rows, surplus copies and rows that have copies.
 
-    Rows compare on every column, NULL equal to NULL. Grouping on all columns collapses
-    copies map-side first, so even one row repeated a billion times costs one small row
-    per task before the shuffle.
+    Rows compare on every column, NULL equal to NULL. They are dealt out by all columns, as
+    many to a task in a large table as in a small one, which bounds the memory of the grouping;
+    copies of one row take a single entry there.
     """
     parts = []
     for name, df in frames.items():
-        groups = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("__copies"))
+        groups = deal_out(df, *df.columns).groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("__copies"))
         parts.append(
             groups.agg(
                 F.coalesce(F.sum("__copies"), F.lit(0)).cast("bigint").alias("total_rows"),
