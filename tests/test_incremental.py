@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.legs_small import legs_small
 from wagerkit.operators.filters import filter_after_mark
+from wagerkit.plans import channels
 from wagerkit.plans.channels import backfill_by_day, high_water_mark, incremental_append
 from wagerkit.plans.jobs import merge_touched_groups, publish_all_time_summary
 from wagerkit.plans.summary import group_legs
@@ -58,6 +59,14 @@ def test_backfill_by_day_resumes_from_mark(spark):
     assert Counter(map(tuple, spark.table(target).select("id", "load_date").collect())) == Counter(map(tuple, rows.collect()))
 
 
+def test_a_large_day_is_appended_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(channels, "LANDED_ROWS_PER_FILE", 100)
+    rows = spark.range(350).select("id", F.lit(dt.date(2024, 1, 1)).alias("load_date"))
+    landed = channels.landed_by_day(rows, str(tmp_path / "landed"))
+    assert len(landed.inputFiles()) >= 4
+    assert sorted(map(tuple, landed.collect())) == sorted(map(tuple, rows.collect()))
+
+
 def test_incremental_summary_equals_full_summary(spark):
     legs = legs_small(spark)
     early = legs.withColumn("load_date", F.when(F.col("bet_id") <= 3, F.lit(dt.date(2024, 4, 1))).otherwise(F.col("load_date")))
